@@ -122,3 +122,26 @@ def raw_slot_product(items: DataFrame, by: list[str] | None = ("user_id",)) -> D
     by = list(by or [])
     sets = slot_sets(items, FOUR_SLOTS, by, distinct=False)
     return expand_slots(sets, FOUR_SLOTS, by, dress_rule=False)
+
+
+def keyed_outfits(items: DataFrame, by: list[str] | None = ("user_id",)) -> DataFrame:
+    """Per owner, every combination of one item row per slot (top, bottom,
+    footwear, accessories), keyed by the padded ids concatenated in slot
+    order. Rows, not descriptions, combine: repeats stay, no distinct, no
+    dress rule, and an owner missing a slot has no rows."""
+    by = list(by or [])
+    cats = [SLOT_CATEGORIES[s] for s in FOUR_SLOTS]
+    kept = items.where(F.col("category").isin(*cats))
+    sets = kept.groupBy(*by).agg(*[
+        F.collect_list(F.when(F.col("category") == SLOT_CATEGORIES[s],
+                              F.struct(F.col("item_desc").alias("d"), F.col("clothing_id").alias("i")))).alias(s)
+        for s in FOUR_SLOTS])
+    df = sets.select(*by, F.explode("top").alias("top"), *FOUR_SLOTS[1:])
+    df = df.repartition(*[F.col(c) for c in by], F.col("top"))
+    for s in FOUR_SLOTS[1:]:
+        others = [c for c in df.columns if c != s]
+        df = df.select(*others, F.explode(s).alias(s))
+    return df.select(*by, F.col("top.d").alias("top"), F.col("bottom.d").alias("bottom"),
+                     F.col("footwear.d").alias("footwear"), F.col("accessory.d").alias("accessories"),
+                     F.concat(F.col("top.i"), F.col("bottom.i"), F.col("footwear.i"),
+                              F.col("accessory.i")).alias("combination_id"))

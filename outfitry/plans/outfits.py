@@ -4,10 +4,11 @@ products, and the pooled form."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import products
+from ..operators import counts, products, sampling
 from ..operators.products import FIVE_SLOTS, FOUR_SLOTS
-from .sqltext import outfit_sql
+from .sqltext import SLOT_CATEGORY, count_formula_sql, outfit_sql, prepared_sql
 from .wardrobe import prepared_items
 
 
@@ -62,3 +63,98 @@ MEN_ALL_OUTFITS_SQL = outfit_sql("Men", None, FOUR_SLOTS, False)
 WOMEN_FORMAL_OUTFITS_SQL = outfit_sql("Women", "Formal", FIVE_SLOTS, True)
 WOMEN_CASUAL_OUTFITS_SQL = outfit_sql("Women", "Casual", FIVE_SLOTS, True)
 WOMEN_ALL_OUTFITS_SQL = outfit_sql("Women", None, FIVE_SLOTS, True)
+
+
+# --- keyed outfits ---------------------------------------------------------
+
+KEYED_VARIANTS = (("men_formal", "Men", "Formal"), ("men_casual", "Men", "Casual"),
+                  ("women_formal", "Women", "Formal"), ("women_casual", "Women", "Casual"))
+
+
+def keyed_outfits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner, four-slot outfits of item rows keyed by concatenated ids."""
+    return products.keyed_outfits(prepared_items(spark, data_dir))
+
+
+def keyed_outfits_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed outfits for men or women, formal or casual, as one union."""
+    items = prepared_items(spark, data_dir)
+    out = None
+    for name, gender, occasion in KEYED_VARIANTS:
+        part = products.keyed_outfits(products.keep_items(items, gender, occasion))
+        part = part.select(F.lit(name).alias("variant"), *part.columns)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _keyed_sql(gender: str | None, occasion: str | None) -> str:
+    where = "TRUE"
+    if gender:
+        where += f" AND gender IN ('{gender}', 'Unisex') AND occassion = '{occasion}'"
+    k = f"(SELECT * FROM ({prepared_sql()}) p WHERE {where})"
+    return (f"SELECT t.user_id, t.item_desc AS top, b.item_desc AS bottom, f.item_desc AS footwear, "
+            f"a.item_desc AS accessories, t.clothing_id || b.clothing_id || f.clothing_id || a.clothing_id AS combination_id "
+            f"FROM {k} t JOIN {k} b ON b.user_id = t.user_id AND b.category = 'Bottom' "
+            f"JOIN {k} f ON f.user_id = t.user_id AND f.category = 'Footwear' "
+            f"JOIN {k} a ON a.user_id = t.user_id AND a.category = 'Accessories' WHERE t.category = 'Top'")
+
+
+KEYED_OUTFITS_SQL = _keyed_sql(None, None)
+KEYED_OUTFITS_FILTERED_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS variant, * FROM ({_keyed_sql(g, o)})" for n, g, o in KEYED_VARIANTS)
+
+
+# --- counts without enumeration -------------------------------------------
+
+def outfit_counts_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner and preset, the number of outfits the preset returns."""
+    return counts.outfit_counts(prepared_items(spark, data_dir), counts.preset_selections())
+
+
+def pooled_outfit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per preset, the number of outfits with all owners pooled in one closet."""
+    return counts.outfit_counts(prepared_items(spark, data_dir), counts.preset_selections(), by=None)
+
+
+_PRESET_SQL = {p.name: outfit_sql(p.gender, p.occasion, p.slots, p.dress_rule) for p in products.PRESETS}
+
+OUTFIT_COUNTS_BY_OWNER_SQL = (
+    "WITH owners AS (SELECT DISTINCT user_id FROM garments), c AS ("
+    + " UNION ALL ".join(f"SELECT '{n}' AS preset, user_id, count(*) AS n FROM ({q}) GROUP BY user_id"
+                         for n, q in _PRESET_SQL.items())
+    + "), presets AS (SELECT * FROM (VALUES "
+    + ", ".join(f"({i}, '{p.name}')" for i, p in enumerate(products.PRESETS))
+    + ") v(i, preset)) SELECT o.user_id, p.preset, CAST(coalesce(c.n, 0) AS DECIMAL(38,0)) AS n_outfits "
+    "FROM owners o CROSS JOIN presets p LEFT JOIN c ON c.user_id = o.user_id AND c.preset = p.preset")
+
+
+def _pooled_counts_sql() -> str:
+    parts = []
+    for p in products.PRESETS:
+        cond = "TRUE"
+        if p.gender:
+            cond += f" AND gender IN ('{p.gender}', 'Unisex')"
+        if p.occasion:
+            cond += f" AND occassion = '{p.occasion}'"
+        cnt = {s: f"(SELECT count(DISTINCT item_desc) FROM p WHERE {cond} AND category = '{SLOT_CATEGORY[s]}')"
+               for s in p.slots}
+        dress = (f"(SELECT count(DISTINCT item_desc) FROM p WHERE {cond} AND category = 'Top' "
+                 f"AND lower(item_desc) LIKE '%dress%')")
+        f = count_formula_sql(cnt, p.slots, p.dress_rule, dress)
+        parts.append(f"SELECT '{p.name}' AS preset, CAST({f} AS DECIMAL(38,0)) AS n_outfits")
+    return f"WITH p AS ({prepared_sql()}) " + " UNION ALL ".join(parts)
+
+
+POOLED_OUTFIT_COUNTS_SQL = _pooled_counts_sql()
+
+
+# --- seeded order and samples ---------------------------------------------
+
+def shuffled_outfits(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Each owner's formal women's outfits with a seeded random position."""
+    return sampling.shuffle_positions(women_formal_outfits(spark, data_dir), seed, ["user_id"])
+
+
+def sample_outfits(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
+    """Up to n random formal women's outfits per owner, reproducible by seed."""
+    return sampling.sample_rows(women_formal_outfits(spark, data_dir), n, seed, ["user_id"])

@@ -63,3 +63,56 @@ def outfit_sql(gender: str | None, occasion: str | None, slots: tuple[str, ...],
     joins = " ".join(f"LEFT JOIN s_{s} ON s_{s}.ok = o.ok" for s in slots)
     head = "o.ok AS user_id, " if by_owner else ""
     return f"WITH {', '.join(ctes)}\nSELECT DISTINCT {head}{', '.join(sel)} FROM o {joins}"
+
+
+def norm_sql(x: str) -> str:
+    """Lower-cased value without outer white space."""
+    return f"lower(regexp_replace({x}, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'))"
+
+
+def contains_sql(x: str, needles: list[str]) -> str:
+    return "coalesce(" + " OR ".join(f"contains({x}, '{n}')" for n in needles) + ", FALSE)"
+
+
+def slot_sql(category: str) -> str:
+    c = norm_sql(category)
+    return (f"CASE {c} WHEN 'top' THEN 'top' WHEN 'bottom' THEN 'bottom' WHEN 'footwear' THEN 'footwear' "
+            f"WHEN 'accessories' THEN 'accessory' WHEN 'bag' THEN 'bag' END")
+
+
+def item_rules_sql(ctx: str, occ: str, slot: str, sub: str, mat: str, applies6: str) -> dict[int, str]:
+    """SQL predicates of the item rules, each false when not applicable."""
+    c, o, s, m = norm_sql(ctx), norm_sql(occ), norm_sql(sub), norm_sql(mat)
+    not_formal = f"({o} <> '' AND {o} <> 'formal')"
+    hat = f"regexp_matches(' ' || {s} || ' ', '[^\\pL](hat|hats|cap|caps)[^\\pL]')"
+    denim = (f"({contains_sql(s, ['jeans'])} OR ({contains_sql(s, ['pants'])} AND "
+             f"({contains_sql(s, ['denim'])} OR {contains_sql(m, ['denim'])})))")
+    return {
+        1: f"coalesce({c} = 'date' AND {not_formal}, FALSE)",
+        2: f"coalesce({c} = 'office' AND {not_formal}, FALSE)",
+        4: f"coalesce({c} = 'office' AND {slot} = 'footwear' AND {contains_sql(s, ['stiletto', 'pump'])}, FALSE)",
+        5: f"coalesce({c} = 'office' AND {slot} = 'footwear' AND {contains_sql(s, ['sneaker', 'rubber shoe'])}, FALSE)",
+        6: f"coalesce(({applies6}) AND {slot} = 'bottom' AND {denim}, FALSE)",
+        7: f"coalesce({c} = 'office' AND {slot} = 'accessory' AND {hat}, FALSE)",
+    }
+
+
+def item_flags_sql(items: str, ctx: str) -> str:
+    """Prepared rows with r1..r7 columns for setting column `ctx`."""
+    r = item_rules_sql(ctx, "occassion", slot_sql("category"), "subcategory", "material", "TRUE")
+    return ("SELECT *, " + ", ".join(f"{r[i]} AS r{i}" for i in (1, 2, 4, 5, 6, 7)) + f" FROM {items}")
+
+
+def count_formula_sql(counts: dict[str, str], slots: tuple[str, ...], dress_rule: bool, dress: str = "") -> str:
+    """Outfit count from distinct-description counts per slot, as HUGEINT."""
+    one = {s: f"greatest(CAST({counts[s]} AS HUGEINT), 1)" for s in slots}
+    if dress_rule:
+        t, d = f"CAST({counts['top']} AS HUGEINT)", f"CAST({dress} AS HUGEINT)"
+        prod = f"(CASE WHEN {t} = 0 THEN {one['bottom']} ELSE ({t} - {d}) * {one['bottom']} + {d} END)"
+        rest = [s for s in slots if s not in ("top", "bottom")]
+    else:
+        prod, rest = "CAST(1 AS HUGEINT)", list(slots)
+    for s in rest:
+        prod += f" * {one[s]}"
+    empty = " AND ".join(f"{counts[s]} = 0" for s in slots)
+    return f"CASE WHEN {empty} THEN 0 ELSE {prod} END"
