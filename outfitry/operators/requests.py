@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules as R
 from ..functions.keys import seeded_key
-from ..functions.text import has_word, is_dress, norm
+from ..functions.text import contains_any, has_word, is_dress, norm
 from .ranking import hashed_positions
 
 ROUTE_COLUMNS = ("request_id", "ts", "user_id", "request", "gender", "occasion", "context", "dress_only", "tool")
@@ -51,13 +51,12 @@ def route_requests(requests: DataFrame) -> DataFrame:
     return route(first_sent(requests))
 
 
-def _profile(df: DataFrame) -> DataFrame:
-    """Null-free profile keys for equi-joins."""
-    return (df.withColumn("p_occ", F.coalesce(F.col("occasion"), F.lit("")))
-              .withColumn("p_ctx", F.coalesce(F.col("context"), F.lit(""))))
-
-
-PROFILE = ["user_id", "a_gender", "p_occ", "p_ctx", "dress_only"]
+# Every route an answer can take: the answer gender, then the routed
+# occasion and setting ('' for none); a setting always implies Formal.
+ROUTE_PROFILES = tuple((g, occ, ctx) for g in ("Men", "Women")
+                       for occ, ctx in (("", ""), ("Casual", ""), ("Formal", ""), ("Formal", "office"),
+                                        ("Formal", "date")))
+PROFILE = ["user_id", "a_gender", "p_occ", "p_ctx", "p_dress"]
 
 
 def answer_gender(seed: int) -> F.Column:
@@ -67,45 +66,71 @@ def answer_gender(seed: int) -> F.Column:
     return F.coalesce(F.col("gender"), F.when(F.col("dress_only"), F.lit("Women")).otherwise(coin))
 
 
-def candidates(profiles: DataFrame, items: DataFrame) -> DataFrame:
-    """Eligible item ids per requested profile and slot, numbered 0..n-1.
+def _eligible(gender: str, occasion: str, context: str, slot: str, category: str) -> F.Column:
+    """Whether a prepared row may fill `slot` for one route profile, from the
+    row's precomputed traits; the profile values are literals, so Catalyst
+    folds most of the condition away."""
+    cond = (F.col("gender").isin(gender, "Unisex") & (F.col("category") == category))
+    if occasion:
+        cond = cond & (F.col("occassion") == occasion)
+    if context in ("date", "office"):
+        cond = cond & ~F.col("t_not_formal")
+    if context == "office":
+        if slot == "footwear":
+            cond = cond & ~F.col("t_stiletto_pump") & ~F.col("t_sneaker")
+        if slot == "accessory":
+            cond = cond & ~F.col("t_hat")
+    if slot == "bottom" and (context == "office" or occasion == "Formal"):
+        cond = cond & ~F.col("t_denim_pants")
+    if slot == "bag" and gender != "Women":
+        cond = F.lit(False)
+    return F.coalesce(cond, F.lit(False))
+
+
+def candidates(items: DataFrame) -> DataFrame:
+    """Eligible item ids per owner, route profile and slot, numbered 0..n-1.
 
     An id is eligible for a slot when every prepared row of it has exactly
     the slot's category, the answer gender or 'Unisex', the routed occasion
-    when set, and breaks none of the item rules in the routed setting. Only
-    profiles that some request asks for are built.
+    when set, and breaks none of the item rules in the routed setting. Tops
+    whose every row names a dress also form the dress-only top lists
+    (p_dress true). Built from the wardrobe alone in one aggregation per
+    item id, for the ten fixed route profiles, so its size is linear in the
+    wardrobe.
     """
-    it = items.where(F.col("clothing_id") != "000").select(
-        "user_id", "clothing_id", "gender", "occassion", "category", "subcategory", "material", "item_desc")
-    m = profiles.join(it, "user_id")
-    ctx = F.when(F.col("p_ctx") != "", F.col("p_ctx"))
-    occ = F.col("occassion")
-    formal = F.col("p_occ") == "Formal"
-    base = (F.col("gender").isin(F.col("a_gender"), F.lit("Unisex"))
-            & ((F.col("p_occ") == "") | (occ == F.col("p_occ")))
-            & ~R.rule1_date_formal(ctx, occ) & ~R.rule2_office_formal(ctx, occ))
     sub, mat = F.col("subcategory"), F.col("material")
-    elig = {}
-    for slot, cat in ANSWER_SLOTS:
-        s = F.lit(slot)
-        cond = (base & (F.col("category") == cat)
-                & ~R.rule4_office_stilettos_pumps(ctx, s, sub) & ~R.rule5_office_sneakers(ctx, s, sub)
-                & ~R.rule6_denim_pants((norm(ctx) == "office") | formal, s, sub, mat)
-                & ~R.rule7_office_hats(ctx, s, sub))
-        if slot == "top":
-            cond = cond & (~F.col("dress_only") | is_dress("item_desc"))
-        if slot == "bag":
-            cond = cond & (F.col("a_gender") == "Women")
-        elig[slot] = F.coalesce(cond, F.lit(False))
-    per_id = m.groupBy(*PROFILE, "clothing_id").agg(
-        *[F.bool_and(c).alias(f"ok_{s}") for s, c in elig.items()],
-        F.max(F.struct(is_dress("item_desc").alias("x"), F.col("item_desc").alias("d"))).alias("_d"))
-    slot_of = F.lit(None).cast("string")
-    for slot, _ in reversed(ANSWER_SLOTS):
-        slot_of = F.when(F.col(f"ok_{slot}"), F.lit(slot)).otherwise(slot_of)
-    cand = per_id.select(*PROFILE, "clothing_id", slot_of.alias("slot"),
-                         F.col("_d.d").alias("desc"), F.col("_d.x").alias("has_dress")) \
-        .where(F.col("slot").isNotNull())
+    traits = items.where(F.col("clothing_id") != "000").select(
+        "user_id", "clothing_id", "gender", "occassion", "category", "item_desc",
+        R.not_formal(F.col("occassion")).alias("t_not_formal"),
+        contains_any(norm(sub), ["stiletto", "pump"]).alias("t_stiletto_pump"),
+        contains_any(norm(sub), ["sneaker", "rubber shoe"]).alias("t_sneaker"),
+        R.is_denim_pants(sub, mat).alias("t_denim_pants"),
+        R.is_hat_or_cap(sub).alias("t_hat"),
+        is_dress("item_desc").alias("t_dress"))
+    oks = []
+    for k, (g, o, c) in enumerate(ROUTE_PROFILES):
+        for slot, cat in ANSWER_SLOTS:
+            oks.append(F.bool_and(_eligible(g, o, c, slot, cat)).alias(f"ok{k}_{slot}"))
+    per_id = traits.groupBy("user_id", "clothing_id").agg(
+        *oks, F.bool_and("t_dress").alias("all_dress"),
+        F.max(F.when(F.col("t_dress"), F.col("item_desc"))).alias("dress_desc"),
+        F.max("item_desc").alias("any_desc"))
+    entries = []
+    for k, (g, o, c) in enumerate(ROUTE_PROFILES):
+        slot_of = F.lit(None).cast("string")
+        for slot, _ in reversed(ANSWER_SLOTS):
+            slot_of = F.when(F.col(f"ok{k}_{slot}"), F.lit(slot)).otherwise(slot_of)
+        entries.append(F.struct(F.lit(g).alias("a_gender"), F.lit(o).alias("p_occ"), F.lit(c).alias("p_ctx"),
+                                slot_of.alias("slot")))
+    fits = per_id.select("user_id", "clothing_id", "all_dress", "dress_desc", "any_desc",
+                         F.explode(F.filter(F.array(*entries), lambda e: e["slot"].isNotNull())).alias("e"))
+    # A top also joins the dress-only list when all its rows name a dress.
+    dress_keys = F.when((F.col("e.slot") == "top") & F.col("all_dress"), F.array(F.lit(False), F.lit(True))) \
+        .otherwise(F.array(F.lit(False)))
+    cand = fits.select("user_id", "e.a_gender", "e.p_occ", "e.p_ctx", "clothing_id", "e.slot",
+                       F.explode(dress_keys).alias("p_dress"),
+                       F.coalesce("dress_desc", "any_desc").alias("desc"),
+                       F.col("dress_desc").isNotNull().alias("has_dress"))
     return hashed_positions(cand, [*PROFILE, "slot"], F.xxhash64("user_id", "clothing_id"), ["clothing_id"])
 
 
@@ -116,12 +141,15 @@ def answer(routed: DataFrame, items: DataFrame, seed: int) -> DataFrame:
     pick is an equi-join on that number, so no request is paired with all
     of its owner's items. Returns the answer columns plus the route.
     """
-    req = _profile(routed.withColumn("a_gender", answer_gender(seed)))
-    profiles = req.where(F.col("user_id").isNotNull()).select(*PROFILE).distinct()
-    cand = candidates(profiles, items)
+    req = (routed.withColumn("a_gender", answer_gender(seed))
+           .withColumn("p_occ", F.coalesce(F.col("occasion"), F.lit("")))
+           .withColumn("p_ctx", F.coalesce(F.col("context"), F.lit(""))))
+    cand = candidates(items)
     sizes = cand.groupBy(*PROFILE, "slot").agg(F.count(F.lit(1)).alias("n"))
     slots = F.explode(F.array(*[F.lit(s) for s, _ in ANSWER_SLOTS])).alias("slot")
-    per_slot = req.where(F.col("user_id").isNotNull()).select("request_id", *PROFILE, slots)
+    per_slot = req.where(F.col("user_id").isNotNull()).select(
+        "request_id", "user_id", "a_gender", "p_occ", "p_ctx", "dress_only", slots)
+    per_slot = per_slot.withColumn("p_dress", (F.col("slot") == "top") & F.col("dress_only")).drop("dress_only")
     sized = per_slot.join(sizes, [*PROFILE, "slot"])
     sized = sized.withColumn("pos", F.pmod(seeded_key(seed, F.col("request_id"), F.col("slot")), F.col("n")))
     picked = sized.join(cand, [*PROFILE, "slot", "pos"]).select("request_id", "slot", "clothing_id", "desc", "has_dress")
