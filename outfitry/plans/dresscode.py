@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import norm
 from ..operators import counts, rules
-from ..operators.products import FIVE_SLOTS, FOUR_SLOTS
+from ..operators.products import FIVE_SLOTS, FOUR_SLOTS, SLOT_CATEGORIES
 from ..sources.tables import read_table
 from .sqltext import item_flags_sql, item_rules_sql, norm_sql, outfit_sql, prepared_sql
 from .wardrobe import prepared_items
@@ -16,6 +16,10 @@ from .wardrobe import prepared_items
 SETTINGS = (("women_office", "Women", "Formal", "office"), ("men_date", "Men", "Formal", "date"))
 
 
+def _cats(slots: tuple[str, ...]) -> tuple[str, ...]:
+    return tuple(SLOT_CATEGORIES[s] for s in slots)
+
+
 def item_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-level rules each prepared row breaks on a date and at the office."""
     return rules.item_rule_flags(prepared_items(spark, data_dir))
@@ -23,12 +27,14 @@ def item_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compliant_outfits_women_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formal women's office outfits per owner keeping all eight rules."""
-    return rules.compliant_outfits(prepared_items(spark, data_dir), "Women", "Formal", "office")
+    items = prepared_items(spark, data_dir, categories=_cats(FIVE_SLOTS), gender="Women", occasion="Formal")
+    return rules.compliant_outfits(items, "Women", "Formal", "office")
 
 
 def compliant_outfits_men_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formal men's date outfits per owner keeping all eight rules."""
-    return rules.compliant_outfits(prepared_items(spark, data_dir), "Men", "Formal", "date")
+    items = prepared_items(spark, data_dir, categories=_cats(FOUR_SLOTS), gender="Men", occasion="Formal")
+    return rules.compliant_outfits(items, "Men", "Formal", "date")
 
 
 def compliant_outfit_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,14 @@ from .sqltext import SLOT_CATEGORY, count_formula_sql, outfit_sql, prepared_sql
 from .wardrobe import prepared_items
 
 
+KEYED_CATEGORIES = tuple(products.SLOT_CATEGORIES[s] for s in FOUR_SLOTS)
+
+
 def _preset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return products.preset_outfits(prepared_items(spark, data_dir), name)
+    p = products.PRESET_BY_NAME[name]
+    cats = tuple(products.SLOT_CATEGORIES[s] for s in p.slots)
+    items = prepared_items(spark, data_dir, categories=cats, gender=p.gender, occasion=p.occasion)
+    return products.preset_outfits(items, name)
 
 
 def all_outfits_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +59,7 @@ def women_all_outfits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_slot_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner, the four-slot product of every item row's description, repeats kept."""
-    return products.raw_slot_product(prepared_items(spark, data_dir))
+    return products.raw_slot_product(prepared_items(spark, data_dir, categories=KEYED_CATEGORIES))
 
 
 ALL_OUTFITS_BY_OWNER_SQL = outfit_sql(None, None, FOUR_SLOTS, False)
@@ -73,14 +79,14 @@ KEYED_VARIANTS = (("men_formal", "Men", "Formal"), ("men_casual", "Men", "Casual
 
 def keyed_outfits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner, four-slot outfits of item rows keyed by concatenated ids."""
-    return products.keyed_outfits(prepared_items(spark, data_dir))
+    return products.keyed_outfits(prepared_items(spark, data_dir, categories=KEYED_CATEGORIES))
 
 
 def keyed_outfits_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed outfits for men or women, formal or casual, as one union."""
-    items = prepared_items(spark, data_dir)
     out = None
     for name, gender, occasion in KEYED_VARIANTS:
+        items = prepared_items(spark, data_dir, categories=KEYED_CATEGORIES, gender=gender, occasion=occasion)
         part = products.keyed_outfits(products.keep_items(items, gender, occasion))
         part = part.select(F.lit(name).alias("variant"), *part.columns)
         out = part if out is None else out.unionByName(part)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.prepare import prepare_wardrobe as clean_wardrobe
 from ..sources.catalog import publish_table
@@ -17,10 +18,24 @@ PREPARED_WARDROBE_BLANK_UNSPECIFIED_SQL = prepared_sql(blank_unspecified=True)
 
 
 def prepared_items(spark: SparkSession, data_dir: str, trim: bool = False,
-                   blank_unspecified: bool = False) -> DataFrame:
-    """The prepared wardrobe as a lazy plan over the raw table (no write)."""
-    return clean_wardrobe(read_table(spark, data_dir, "garments"), trim=trim,
-                          blank_unspecified=blank_unspecified)
+                   blank_unspecified: bool = False, categories: tuple[str, ...] | None = None,
+                   gender: str | None = None, occasion: str | None = None) -> DataFrame:
+    """The prepared wardrobe as a lazy plan over the raw table (no write).
+
+    `categories`, `gender` (plus 'Unisex') and `occasion` keep only rows
+    with exactly those values. Cleaning leaves such values unchanged (none is
+    a null token and nothing is trimmed), so the match is applied to the raw
+    columns, where the Parquet scan can use it, as well as after cleaning.
+    """
+    raw = read_table(spark, data_dir, "garments")
+    exact = not trim and not blank_unspecified
+    if exact and categories:
+        raw = raw.where(F.col("category").isin(*categories))
+    if exact and gender:
+        raw = raw.where(F.col("gender").isin(gender, "Unisex"))
+    if exact and occasion:
+        raw = raw.where(F.col("occassion") == occasion)
+    return clean_wardrobe(raw, trim=trim, blank_unspecified=blank_unspecified)
 
 
 def prepare_wardrobe(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE,
