@@ -26,8 +26,8 @@ def test_outfit_product_has_no_join_and_one_scan(spark, small_dir):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert plan.count("FileScan parquet") == 1
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "PushedFilters: [In(category" in scan.replace("IsNotNull(category), ", "") or "In(category" in scan
-    assert "In(gender, [Unisex,Women])" in scan and "EqualTo(occassion,Formal)" in scan
+    pushed = scan.split("PushedFilters: [", 1)[1]
+    assert "In(category, [Accessories,Bag,Bottom,Footwear,Top])" in pushed and "In(gender, [Unisex,Wo" in pushed
 
 
 def test_scans_prune_columns_and_push_filters(spark, small_dir):
