@@ -9,7 +9,7 @@ from ..operators import evaluation, requests as Q, retrieval
 from ..operators.rules import outfit_violations
 from ..sources.tables import read_table
 from .sqltext import contains_sql, norm_sql
-from .styling import SEED, answers_with_route, route_requests
+from .styling import SEED, route_requests
 from .wardrobe import prepared_items
 
 
@@ -38,7 +38,10 @@ def expected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _graded(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     cases = read_table(spark, data_dir, "eval_cases")
-    answers = answers_with_route(spark, data_dir, seed)
+    # An answer depends only on its own request, the seed and the wardrobe,
+    # so only the evaluated requests are answered.
+    routed = route_requests(spark, data_dir).join(cases.select("request_id"), "request_id", "left_semi")
+    answers = Q.answer(routed, prepared_items(spark, data_dir), seed)
     violations = outfit_violations(Q.answer_picks(answers), prepared_items(spark, data_dir), key="request_id")
     return evaluation.evaluate(cases, evaluation.expected_facts(cases), answers, violations)
 
