@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import rules as R
 from ..functions.keys import seeded_key
 from ..functions.text import contains_any, has_word, is_dress, norm
+from ..session import materialize
 from .ranking import hashed_positions
 
 ROUTE_COLUMNS = ("request_id", "ts", "user_id", "request", "gender", "occasion", "context", "dress_only", "tool")
@@ -67,21 +68,22 @@ def answer_gender(seed: int) -> F.Column:
 
 
 def _eligible(gender: str, occasion: str, context: str, slot: str, category: str) -> F.Column:
-    """Whether a prepared row may fill `slot` for one route profile, from the
-    row's precomputed traits; the profile values are literals, so Catalyst
-    folds most of the condition away."""
-    cond = (F.col("gender").isin(gender, "Unisex") & (F.col("category") == category))
+    """Whether an item id may fill `slot` for one route profile, from the
+    per-id traits (each true only if it holds for every row of the id, or
+    for some row where named any_). Profile values are literals, so most
+    of the condition folds away."""
+    cond = (F.col("one_category") == category) & F.col(f"all_{gender.lower()}")
     if occasion:
-        cond = cond & (F.col("occassion") == occasion)
+        cond = cond & F.col(f"all_{occasion.lower()}")
     if context in ("date", "office"):
-        cond = cond & ~F.col("t_not_formal")
+        cond = cond & ~F.col("any_not_formal")
     if context == "office":
         if slot == "footwear":
-            cond = cond & ~F.col("t_stiletto_pump") & ~F.col("t_sneaker")
+            cond = cond & ~F.col("any_stiletto_pump") & ~F.col("any_sneaker")
         if slot == "accessory":
-            cond = cond & ~F.col("t_hat")
+            cond = cond & ~F.col("any_hat")
     if slot == "bottom" and (context == "office" or occasion == "Formal"):
-        cond = cond & ~F.col("t_denim_pants")
+        cond = cond & ~F.col("any_denim_pants")
     if slot == "bag" and gender != "Women":
         cond = F.lit(False)
     return F.coalesce(cond, F.lit(False))
@@ -94,33 +96,39 @@ def candidates(items: DataFrame) -> DataFrame:
     the slot's category, the answer gender or 'Unisex', the routed occasion
     when set, and breaks none of the item rules in the routed setting. Tops
     whose every row names a dress also form the dress-only top lists
-    (p_dress true). Built from the wardrobe alone in one aggregation per
-    item id, for the ten fixed route profiles, so its size is linear in the
-    wardrobe.
+    (p_dress true). One aggregation per item id gathers a few traits; the
+    ten fixed route profiles are then evaluated on them, so the work is
+    linear in the wardrobe and independent of the requests.
     """
-    sub, mat = F.col("subcategory"), F.col("material")
-    traits = items.where(F.col("clothing_id") != "000").select(
+    # Normalised text is computed once per row, before the aggregation.
+    rows = items.where(F.col("clothing_id") != "000").select(
         "user_id", "clothing_id", "gender", "occassion", "category", "item_desc",
-        R.not_formal(F.col("occassion")).alias("t_not_formal"),
-        contains_any(norm(sub), ["stiletto", "pump"]).alias("t_stiletto_pump"),
-        contains_any(norm(sub), ["sneaker", "rubber shoe"]).alias("t_sneaker"),
-        R.is_denim_pants(sub, mat).alias("t_denim_pants"),
-        R.is_hat_or_cap(sub).alias("t_hat"),
-        is_dress("item_desc").alias("t_dress"))
-    oks = []
-    for k, (g, o, c) in enumerate(ROUTE_PROFILES):
-        for slot, cat in ANSWER_SLOTS:
-            oks.append(F.bool_and(_eligible(g, o, c, slot, cat)).alias(f"ok{k}_{slot}"))
-    per_id = traits.groupBy("user_id", "clothing_id").agg(
-        *oks, F.bool_and("t_dress").alias("all_dress"),
-        F.max(F.when(F.col("t_dress"), F.col("item_desc"))).alias("dress_desc"),
+        norm(F.col("subcategory")).alias("sub_n"), norm(F.col("material")).alias("mat_n"),
+        norm(F.col("occassion")).alias("occ_n"))
+    sub, mat = F.col("sub_n"), F.col("mat_n")
+    g, occ = F.col("gender"), F.col("occassion")
+    denim = contains_any(sub, ["jeans"]) | (contains_any(sub, ["pants"])
+                                            & (contains_any(sub, ["denim"]) | contains_any(mat, ["denim"])))
+    per_id = rows.groupBy("user_id", "clothing_id").agg(
+        F.min("category").alias("_cmin"), F.max("category").alias("_cmax"),
+        F.bool_and(g.isin("Men", "Unisex")).alias("all_men"),
+        F.bool_and(g.isin("Women", "Unisex")).alias("all_women"),
+        F.bool_and(occ == "Formal").alias("all_formal"), F.bool_and(occ == "Casual").alias("all_casual"),
+        F.bool_or((F.col("occ_n") != "") & (F.col("occ_n") != "formal")).alias("any_not_formal"),
+        F.bool_or(contains_any(sub, ["stiletto", "pump"])).alias("any_stiletto_pump"),
+        F.bool_or(contains_any(sub, ["sneaker", "rubber shoe"])).alias("any_sneaker"),
+        F.bool_or(denim).alias("any_denim_pants"),
+        F.bool_or(R.is_hat_or_cap(sub)).alias("any_hat"),
+        F.bool_and(is_dress("item_desc")).alias("all_dress"),
+        F.max(F.when(is_dress("item_desc"), F.col("item_desc"))).alias("dress_desc"),
         F.max("item_desc").alias("any_desc"))
+    per_id = per_id.withColumn("one_category", F.when(F.col("_cmin") == F.col("_cmax"), F.col("_cmin")))
     entries = []
-    for k, (g, o, c) in enumerate(ROUTE_PROFILES):
+    for gender, o, c in ROUTE_PROFILES:
         slot_of = F.lit(None).cast("string")
-        for slot, _ in reversed(ANSWER_SLOTS):
-            slot_of = F.when(F.col(f"ok{k}_{slot}"), F.lit(slot)).otherwise(slot_of)
-        entries.append(F.struct(F.lit(g).alias("a_gender"), F.lit(o).alias("p_occ"), F.lit(c).alias("p_ctx"),
+        for slot, cat in reversed(ANSWER_SLOTS):
+            slot_of = F.when(_eligible(gender, o, c, slot, cat), F.lit(slot)).otherwise(slot_of)
+        entries.append(F.struct(F.lit(gender).alias("a_gender"), F.lit(o).alias("p_occ"), F.lit(c).alias("p_ctx"),
                                 slot_of.alias("slot")))
     fits = per_id.select("user_id", "clothing_id", "all_dress", "dress_desc", "any_desc",
                          F.explode(F.filter(F.array(*entries), lambda e: e["slot"].isNotNull())).alias("e"))
@@ -144,7 +152,7 @@ def answer(routed: DataFrame, items: DataFrame, seed: int) -> DataFrame:
     req = (routed.withColumn("a_gender", answer_gender(seed))
            .withColumn("p_occ", F.coalesce(F.col("occasion"), F.lit("")))
            .withColumn("p_ctx", F.coalesce(F.col("context"), F.lit(""))))
-    cand = candidates(items)
+    cand = materialize(candidates(items))
     sizes = cand.groupBy(*PROFILE, "slot").agg(F.count(F.lit(1)).alias("n"))
     slots = F.explode(F.array(*[F.lit(s) for s, _ in ANSWER_SLOTS])).alias("slot")
     per_slot = req.where(F.col("user_id").isNotNull()).select(

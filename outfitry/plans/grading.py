@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluation, requests as Q, retrieval
 from ..operators.rules import outfit_violations
+from ..session import materialize
 from ..sources.tables import read_table
 from .sqltext import contains_sql, norm_sql
 from .styling import SEED, route_requests
@@ -41,7 +42,7 @@ def _graded(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     # An answer depends only on its own request, the seed and the wardrobe,
     # so only the evaluated requests are answered.
     routed = route_requests(spark, data_dir).join(cases.select("request_id"), "request_id", "left_semi")
-    answers = Q.answer(routed, prepared_items(spark, data_dir), seed)
+    answers = materialize(Q.answer(routed, prepared_items(spark, data_dir), seed))
     violations = outfit_violations(Q.answer_picks(answers), prepared_items(spark, data_dir), key="request_id")
     return evaluation.evaluate(cases, evaluation.expected_facts(cases), answers, violations)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,3 +31,16 @@ def job_dir(spark: SparkSession, kind: str, *identity: object) -> str:
     """
     tag = hashlib.sha1("|".join(str(x) for x in identity).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/outfitry/{kind}/{tag}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once to the shared checkpoint folder and read it back.
+
+    Used for intermediate results that a plan reads several times, so they
+    are computed once and survive the loss of executors without replaying
+    their lineage.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)
