@@ -82,3 +82,16 @@ def contains_any(text: Column, needles: list[str]) -> Column:
 def is_dress(desc: str | Column) -> Column:
     """An item description that names a dress, in any case ('Dress Shirt' too)."""
     return F.coalesce(F.lower(col_(desc)).contains("dress"), F.lit(False))
+
+
+def dress_blanks_bottom(top: str | Column, bottom: str | Column) -> Column:
+    """'' when the top names a dress (any case), otherwise the bottom; a null
+    top keeps its bottom."""
+    return F.when(is_dress(top), F.lit("")).otherwise(col_(bottom))
+
+
+def combination_id(*ids: str | Column, sep: str = "") -> Column:
+    """Padded item ids joined in slot order. With the default empty
+    separator, ids longer than three digits can make two keys equal; pass a
+    separator such as '-' where keys must be unique."""
+    return F.concat_ws(sep, *[col_(i) for i in ids])

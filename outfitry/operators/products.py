@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import is_dress
+from ..functions.text import combination_id, is_dress
 
 # Outfit slot names and the wardrobe category each one takes, exactly.
 SLOT_CATEGORIES = {"top": "Top", "bottom": "Bottom", "footwear": "Footwear",
@@ -90,8 +90,14 @@ def expand_slots(sets: DataFrame, slots: tuple[str, ...], by: list[str], dress_r
     'dress' (any case) takes the single bottom ''.
     """
     first, rest = slots[0], slots[1:]
-    df = sets.select(*by, F.explode_outer(first).alias(first), *rest)
+    # A pooled aggregate returns one row even with no items; no slot filled means no outfit.
+    any_filled = None
+    for s in slots:
+        c = F.size(s) > 0
+        any_filled = c if any_filled is None else (any_filled | c)
+    df = sets.where(any_filled).select(*by, F.explode_outer(first).alias(first), *rest)
     if dress_rule and "bottom" in rest:
+        # The dress rule: a dress top takes the single bottom ''.
         df = df.withColumn("bottom", F.when(is_dress(first), F.array(F.lit(""))).otherwise(F.col("bottom")))
     if fan_out:
         df = df.repartition(*[F.col(c) for c in by], F.col(first))
@@ -124,11 +130,12 @@ def raw_slot_product(items: DataFrame, by: list[str] | None = ("user_id",)) -> D
     return expand_slots(sets, FOUR_SLOTS, by, dress_rule=False)
 
 
-def keyed_outfits(items: DataFrame, by: list[str] | None = ("user_id",)) -> DataFrame:
+def keyed_outfits(items: DataFrame, by: list[str] | None = ("user_id",), sep: str = "") -> DataFrame:
     """Per owner, every combination of one item row per slot (top, bottom,
     footwear, accessories), keyed by the padded ids concatenated in slot
     order. Rows, not descriptions, combine: repeats stay, no distinct, no
-    dress rule, and an owner missing a slot has no rows."""
+    dress rule, and an owner missing a slot has no rows. `sep` separates
+    the ids in the key (none by default)."""
     by = list(by or [])
     cats = [SLOT_CATEGORIES[s] for s in FOUR_SLOTS]
     kept = items.where(F.col("category").isin(*cats))
@@ -143,5 +150,5 @@ def keyed_outfits(items: DataFrame, by: list[str] | None = ("user_id",)) -> Data
         df = df.select(*others, F.explode(s).alias(s))
     return df.select(*by, F.col("top.d").alias("top"), F.col("bottom.d").alias("bottom"),
                      F.col("footwear.d").alias("footwear"), F.col("accessory.d").alias("accessories"),
-                     F.concat(F.col("top.i"), F.col("bottom.i"), F.col("footwear.i"),
-                              F.col("accessory.i")).alias("combination_id"))
+                     combination_id(F.col("top.i"), F.col("bottom.i"), F.col("footwear.i"),
+                                    F.col("accessory.i"), sep=sep).alias("combination_id"))
