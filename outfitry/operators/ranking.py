@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 BUCKET_BITS = 10
 
 
@@ -38,12 +40,16 @@ def row_index(df: DataFrame, order: list[Column], name: str = "index", partition
     The rows are range-partitioned and sorted on `order`; each row's place
     within its partition comes from monotonically_increasing_id, and the
     partition offsets are summed on a table of one row per partition, small
-    enough to broadcast whatever the data size.
+    enough to broadcast whatever the data size. The numbered rows are
+    checkpointed to the shared folder once.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     s = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     s = s.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    # Partition ids and row ids are assigned once and written, so the offsets
+    # and the rows they are added to come from the same numbering.
+    s = materialize(s)
     counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
