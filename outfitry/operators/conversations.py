@@ -1,13 +1,14 @@
 """Assistant conversation logs: prompts, loop status, messages and replies.
 
 Logged rows with the same (conv_id, turn) or (conv_id, step) are copies.
-Where a conversation is gathered anyway, copies are dropped by collecting a
-set, so dedup and grouping share one shuffle.
+Where a conversation is gathered anyway (the prompt of one conversation is
+one row), copies are dropped by collecting a set, so dedup and grouping
+share one shuffle; message numbering gathers nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SYSTEM_PROMPT = "Use tools to retrieve all information needed."
@@ -35,14 +36,20 @@ def conversation_status(turns: DataFrame) -> DataFrame:
 
 def flatten_messages(updates: DataFrame) -> DataFrame:
     """One row per logged message, numbered per conversation in step order
-    and list order; empty or null lists add nothing."""
-    per = updates.groupBy("conv_id").agg(F.array_sort(F.collect_set(F.struct("step", "messages"))).alias("_s"))
-    entries = F.flatten(F.transform("_s", lambda s: F.transform(
-        F.coalesce(s["messages"], F.array().cast("array<struct<role:string,content:string>>")),
-        lambda m, i: F.struct(s["step"].alias("step"), i.alias("pos"), m["role"].alias("role"),
-                              m["content"].alias("content")))))
-    ex = per.select("conv_id", F.posexplode(entries).alias("seq", "m"))
-    return ex.select("conv_id", F.col("seq").cast("bigint"), "m.step", F.col("m.pos").cast("int").alias("pos"), "m.role", "m.content")
+    and list order; empty or null lists add nothing.
+
+    Messages are never gathered per conversation: each step's position is
+    the message count of the conversation's earlier steps, summed over a
+    table of one row per step and joined back.
+    """
+    steps = updates.dropDuplicates(["conv_id", "step"])
+    sizes = steps.select("conv_id", "step", F.coalesce(F.size("messages"), F.lit(0)).alias("_n")).where("_n > 0")
+    before = Window.partitionBy("conv_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("conv_id", "step", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    msgs = steps.select("conv_id", "step", F.posexplode("messages").alias("pos", "m"))
+    out = msgs.join(offsets, ["conv_id", "step"])
+    return out.select("conv_id", (F.col("_off") + F.col("pos")).cast("bigint").alias("seq"), "step",
+                      F.col("pos").cast("int").alias("pos"), "m.role", "m.content")
 
 
 def extract_replies(completions: DataFrame) -> DataFrame:
