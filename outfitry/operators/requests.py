@@ -67,25 +67,23 @@ def answer_gender(seed: int) -> F.Column:
     return F.coalesce(F.col("gender"), F.when(F.col("dress_only"), F.lit("Women")).otherwise(coin))
 
 
-def _eligible(gender: str, occasion: str, context: str, slot: str, category: str) -> F.Column:
-    """Whether an item id may fill `slot` for one route profile, from the
-    per-id traits (each true only if it holds for every row of the id, or
-    for some row where named any_). Profile values are literals, so most
-    of the condition folds away."""
-    cond = (F.col("one_category") == category) & F.col(f"all_{gender.lower()}")
+def _eligible(gender: str, occasion: str, context: str) -> F.Column:
+    """Whether an item id may fill its slot (column `slot`) for one route
+    profile, from the per-id traits (all_: true for every row of the id;
+    any_: true for some row). Profile values are literals."""
+    slot = F.col("slot")
+    cond = F.col(f"all_{gender.lower()}")
     if occasion:
         cond = cond & F.col(f"all_{occasion.lower()}")
     if context in ("date", "office"):
         cond = cond & ~F.col("any_not_formal")
     if context == "office":
-        if slot == "footwear":
-            cond = cond & ~F.col("any_stiletto_pump") & ~F.col("any_sneaker")
-        if slot == "accessory":
-            cond = cond & ~F.col("any_hat")
-    if slot == "bottom" and (context == "office" or occasion == "Formal"):
-        cond = cond & ~F.col("any_denim_pants")
-    if slot == "bag" and gender != "Women":
-        cond = F.lit(False)
+        cond = cond & ~((slot == "footwear") & (F.col("any_stiletto_pump") | F.col("any_sneaker")))
+        cond = cond & ~((slot == "accessory") & F.col("any_hat"))
+    if context == "office" or occasion == "Formal":
+        cond = cond & ~((slot == "bottom") & F.col("any_denim_pants"))
+    if gender != "Women":
+        cond = cond & (slot != "bag")
     return F.coalesce(cond, F.lit(False))
 
 
@@ -122,20 +120,19 @@ def candidates(items: DataFrame) -> DataFrame:
         F.bool_and(is_dress("item_desc")).alias("all_dress"),
         F.max(F.when(is_dress("item_desc"), F.col("item_desc"))).alias("dress_desc"),
         F.max("item_desc").alias("any_desc"))
-    per_id = per_id.withColumn("one_category", F.when(F.col("_cmin") == F.col("_cmax"), F.col("_cmin")))
-    entries = []
-    for gender, o, c in ROUTE_PROFILES:
-        slot_of = F.lit(None).cast("string")
-        for slot, cat in reversed(ANSWER_SLOTS):
-            slot_of = F.when(_eligible(gender, o, c, slot, cat), F.lit(slot)).otherwise(slot_of)
-        entries.append(F.struct(F.lit(gender).alias("a_gender"), F.lit(o).alias("p_occ"), F.lit(c).alias("p_ctx"),
-                                slot_of.alias("slot")))
-    fits = per_id.select("user_id", "clothing_id", "all_dress", "dress_desc", "any_desc",
-                         F.explode(F.filter(F.array(*entries), lambda e: e["slot"].isNotNull())).alias("e"))
+    one_category = F.when(F.col("_cmin") == F.col("_cmax"), F.col("_cmin"))
+    slot_of = F.lit(None).cast("string")
+    for slot, cat in ANSWER_SLOTS:
+        slot_of = F.when(one_category == cat, F.lit(slot)).otherwise(slot_of)
+    per_id = per_id.withColumn("slot", slot_of).where(F.col("slot").isNotNull())
+    entries = [F.struct(F.lit(g).alias("a_gender"), F.lit(o).alias("p_occ"), F.lit(c).alias("p_ctx"),
+                        _eligible(g, o, c).alias("ok")) for g, o, c in ROUTE_PROFILES]
+    fits = per_id.select("user_id", "clothing_id", "slot", "all_dress", "dress_desc", "any_desc",
+                         F.explode(F.filter(F.array(*entries), lambda e: e["ok"])).alias("e"))
     # A top also joins the dress-only list when all its rows name a dress.
-    dress_keys = F.when((F.col("e.slot") == "top") & F.col("all_dress"), F.array(F.lit(False), F.lit(True))) \
+    dress_keys = F.when((F.col("slot") == "top") & F.col("all_dress"), F.array(F.lit(False), F.lit(True))) \
         .otherwise(F.array(F.lit(False)))
-    cand = fits.select("user_id", "e.a_gender", "e.p_occ", "e.p_ctx", "clothing_id", "e.slot",
+    cand = fits.select("user_id", "e.a_gender", "e.p_occ", "e.p_ctx", "clothing_id", "slot",
                        F.explode(dress_keys).alias("p_dress"),
                        F.coalesce("dress_desc", "any_desc").alias("desc"),
                        F.col("dress_desc").isNotNull().alias("has_dress"))

@@ -9,6 +9,7 @@ on its own.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,13 +35,13 @@ def job_dir(spark: SparkSession, kind: str, *identity: object) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` once to the shared checkpoint folder and read it back.
+    """Write `df` once as Parquet under the shared folder and read it back.
 
     Used for intermediate results that a plan reads several times, so they
     are computed once and survive the loss of executors without replaying
-    their lineage.
+    their lineage. Each call writes a new folder of its own.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/outfitry/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
