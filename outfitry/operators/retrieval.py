@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The rule set is a fixed, small dimension; it is broadcast only while its
-# row count stays under this bound, and joined by shuffle beyond it.
-MAX_BROADCAST_POLICIES = 100_000
-
+from .joins import broadcast_if_small
 
 def _dot(a: str, b: str):
     return F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: x.cast("double") * y.cast("double")),
@@ -26,12 +23,12 @@ def retrieve(requests: DataFrame, policies: DataFrame, k: int = 5) -> DataFrame:
     Repeated request ids are identical rows and are reduced to one. A vector
     is valid if non-null, as long as the policy vectors, and of non-zero
     norm. Ranks run 1..k by score descending, ties by smaller policy id.
+    The rule vectors are broadcast while their row count is small.
     """
     req = requests.groupBy("request_id").agg(F.first("embedding", ignorenulls=True).alias("q"))
     pol = policies.select("policy_id", F.col("embedding").alias("p"), F.size("embedding").alias("dim"))
     pol = pol.withColumn("p_norm", _norm("p"))
-    n_pol = pol.count()
-    pol_side = F.broadcast(pol) if n_pol <= MAX_BROADCAST_POLICIES else pol
+    pol_side = broadcast_if_small(pol)
     req = req.where(F.col("q").isNotNull()).withColumn("q_norm", _norm("q"))
     pairs = req.join(pol_side, (F.size("q") == F.col("dim")) & (F.col("q_norm") > 0))
     scored = pairs.select("request_id", "policy_id", (_dot("q", "p") / (F.col("q_norm") * F.col("p_norm"))).alias("score"))

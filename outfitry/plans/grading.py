@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import evaluation, requests as Q, retrieval
+from ..operators.joins import broadcast_if_small
 from ..operators.rules import outfit_violations
 from ..session import materialize
 from ..sources.tables import read_table
@@ -25,7 +26,7 @@ def policy_context_for_requests(spark: SparkSession, data_dir: str, k: int = 5)
     ranked = retrieve_policies(spark, data_dir, k)
     rules = read_table(spark, data_dir, "dress_rules").select(
         F.regexp_extract("fashion_rules", r"Rule\s*(\d+)", 1).cast("bigint").alias("policy_id"), "description")
-    texts = ranked.join(F.broadcast(rules), "policy_id", "left").groupBy("request_id").agg(
+    texts = ranked.join(broadcast_if_small(rules), "policy_id", "left").groupBy("request_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "description"))).alias("_r"))
     routed = route_requests(spark, data_dir).select("request_id", "request", "tool")
     out = texts.join(routed, "request_id")
