@@ -25,6 +25,21 @@ def item_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.item_rule_flags(prepared_items(spark, data_dir))
 
 
+def rule_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per setting and item rule: wardrobe rows it flags, owners affected and
+    the share of all rows, showing how much each rule shrinks compliant outfits."""
+    flags = rules.item_rule_flags(prepared_items(spark, data_dir))
+    per_rule = F.explode(F.array(*[F.struct(F.lit(int(c[1:])).alias("rule_id"), F.col(c).alias("hit"))
+                                   for c in rules.FLAG_COLUMNS])).alias("f")
+    rows = flags.select("context", "user_id", per_rule).select("context", "user_id", "f.rule_id", "f.hit")
+    out = rows.groupBy("context", "rule_id").agg(
+        F.count(F.when(F.col("hit"), 1)).alias("n_items"),
+        F.count_distinct(F.when(F.col("hit"), F.col("user_id"))).alias("n_owners"),
+        F.count(F.lit(1)).alias("_all"))
+    return out.select("context", F.col("rule_id").cast("int"), "n_items", "n_owners",
+                      (F.col("n_items") / F.col("_all")).cast("double").alias("share"))
+
+
 def compliant_outfits_women_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formal women's office outfits per owner keeping all eight rules."""
     items = prepared_items(spark, data_dir, categories=_cats(FIVE_SLOTS), gender="Women", occasion="Formal")
@@ -100,6 +115,14 @@ ITEM_RULE_FLAGS_SQL = (
     + ")")
 
 
+RULE_FLAG_SUMMARY_SQL = (
+    "WITH f AS (" + ITEM_RULE_FLAGS_SQL + "), r AS ("
+    + " UNION ALL ".join(f"SELECT context, user_id, {i} AS rule_id, r{i} AS hit FROM f" for i in (1, 2, 4, 5, 6, 7))
+    + ") SELECT context, CAST(rule_id AS INTEGER) AS rule_id, count(*) FILTER (WHERE hit) AS n_items, "
+    "count(DISTINCT user_id) FILTER (WHERE hit) AS n_owners, "
+    "CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / count(*) AS share FROM r GROUP BY context, rule_id")
+
+
 def _compliant_items_sql(context: str) -> str:
     flags = item_flags_sql(f"(SELECT *, '{context}' AS context FROM {_P} p)", "context")
     return f"(SELECT * FROM ({flags}) WHERE NOT (r1 OR r2 OR r4 OR r5 OR r6 OR r7))"

@@ -27,6 +27,7 @@ PAIRS = {
     "outfit_counts_by_owner": (outfits.outfit_counts_by_owner, outfits.OUTFIT_COUNTS_BY_OWNER_SQL),
     "pooled_outfit_counts": (outfits.pooled_outfit_counts, outfits.POOLED_OUTFIT_COUNTS_SQL),
     "item_rule_flags": (dresscode.item_rule_flags, dresscode.ITEM_RULE_FLAGS_SQL),
+    "rule_flag_summary": (dresscode.rule_flag_summary, dresscode.RULE_FLAG_SUMMARY_SQL),
     "compliant_outfits_women_office": (dresscode.compliant_outfits_women_office,
                                        dresscode.COMPLIANT_OUTFITS_WOMEN_OFFICE_SQL),
     "compliant_outfits_men_date": (dresscode.compliant_outfits_men_date, dresscode.COMPLIANT_OUTFITS_MEN_DATE_SQL),
