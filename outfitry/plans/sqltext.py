@@ -1,6 +1,6 @@
-"""Reference SQL fragments (DuckDB dialect) shared by the jobs' test queries.
+"""SQL fragments (DuckDB dialect) shared by the jobs' test queries.
 
-The reference queries state results independently of the DataFrame plans:
+These test queries state results independently of the DataFrame plans:
 products are written as outer joins plus DISTINCT, not as slot arrays.
 """
 

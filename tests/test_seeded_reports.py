@@ -63,7 +63,7 @@ def test_grading_from_answers(spark, small_dir, scratch_dir):
     assert_same_rows(grading.evaluate_answers(spark, small_dir, seed=42), con, sql)
 
 
-def test_answers_table_has_contract_columns(spark, small_dir):
+def test_answers_table_has_its_columns(spark, small_dir):
     df = styling.answer_requests(spark, small_dir)
     assert tuple(df.columns) == Q.ANSWER_COLUMNS
     assert df.count() == df.select("request_id").distinct().count()
