@@ -30,5 +30,5 @@ def reply_chunks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit conversation messages as step updates arrive; returns the messages so far."""
     source = table_path(data_dir, "step_updates")
     base = job_dir(spark, "reply_chunks_stream", os.path.abspath(source))
-    replies.run_reply_stream(spark, source, f"{base}/steps", f"{base}/messages", f"{base}/checkpoint")
+    replies.run_reply_stream(spark, source, f"{base}/messages", f"{base}/checkpoint")
     return replies.messages_view(spark, f"{base}/messages")

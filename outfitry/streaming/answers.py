@@ -1,9 +1,12 @@
 """Answering styling requests as they arrive.
 
-Each micro-batch routes its requests (earliest copy per id within the
-batch), answers them from the static prepared wardrobe, and appends only
-answers that are new or that replace an answer built from a later copy of
-the same request. Resends of answered requests therefore add nothing, late
+A streaming aggregation keeps, per request id, the earliest copy seen so far
+(earliest ts, then smallest text) in Spark's state store, and emits in
+update mode only the ids that received rows in a micro-batch. Each batch
+answers those ids from the static prepared wardrobe and appends the answers
+to its own `batch_id` folder. The state makes each batch's work proportional
+to the batch, not to everything seen before; the view keeps, per request,
+the answer built from its earliest copy, so resends change nothing, late
 originals still win, and the final view equals the batch answering job.
 """
 
@@ -17,8 +20,6 @@ from ..operators import requests as Q
 from ..sources.tables import STYLE_REQUESTS_SCHEMA
 from .files import parquet_stream, read_sink, write_batch
 
-ROUTE_KEY = ("ts", "request", "user_id", "channel")
-
 SINK_SCHEMA = T.StructType(
     [T.StructField("request_id", T.LongType()), T.StructField("user_id", T.StringType()),
      T.StructField("gender", T.StringType()), T.StructField("answered", T.BooleanType())]
@@ -27,33 +28,25 @@ SINK_SCHEMA = T.StructType(
        T.StructField("_channel", T.StringType())])
 
 
-def _answer_batch(batch: DataFrame, batch_id: int, items: DataFrame, seed: int, sink: str) -> None:
-    spark = batch.sparkSession
-    first = Q.first_sent(batch)
-    answered = Q.answer(Q.route(first), items, seed).join(first.select("request_id", "channel"), "request_id")
-    new = answered.select(*Q.ANSWER_COLUMNS, F.col("ts").alias("_ts"),
-                          F.col("request_id").alias("_rid"), "channel")
-    new = new.join(first.select(F.col("request_id").alias("_rid"), F.col("request").alias("_request")), "_rid") \
-        .drop("_rid").withColumnRenamed("channel", "_channel")
-    old = read_sink(spark, sink, SINK_SCHEMA, before=batch_id)
-    if old is not None:
-        best = old.groupBy("request_id").agg(
-            F.min(F.struct("_ts", "_request", "user_id", "_channel")).alias("_old"))
-        new = new.join(best, "request_id", "left").where(
-            F.col("_old").isNull()
-            | (F.struct("_ts", "_request", "user_id", "_channel") < F.col("_old"))).drop("_old")
-    write_batch(new.select(*[f.name for f in SINK_SCHEMA.fields]), sink, batch_id)
+def _answer_batch(best: DataFrame, batch_id: int, items: DataFrame, seed: int, sink: str) -> None:
+    first = best.select("request_id", "r.ts", "r.request", "r.user_id", "r.channel")
+    answered = Q.answer(Q.route(first), items, seed)
+    key = first.select("request_id", F.col("request").alias("_request"), F.col("channel").alias("_channel"))
+    out = answered.join(key, "request_id").withColumnRenamed("ts", "_ts")
+    write_batch(out.select(*[f.name for f in SINK_SCHEMA.fields]), sink, batch_id)
 
 
 def run_answer_stream(spark: SparkSession, source: str, items: DataFrame, seed: int, sink: str,
                       checkpoint: str, max_files: int | None = None) -> None:
     """Answer all requests available in `source`, then stop.
 
-    Progress is kept in `checkpoint`; running again resumes after the last
-    committed batch.
+    Progress and the per-request state are kept in `checkpoint`; running
+    again resumes after the last committed batch.
     """
     stream = parquet_stream(spark, source, STYLE_REQUESTS_SCHEMA, max_files)
-    q = (stream.writeStream.foreachBatch(lambda df, bid: _answer_batch(df, bid, items, seed, sink))
+    best = stream.groupBy("request_id").agg(F.min(F.struct("ts", "request", "user_id", "channel")).alias("r"))
+    q = (best.writeStream.outputMode("update")
+         .foreachBatch(lambda df, bid: _answer_batch(df, bid, items, seed, sink))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 

@@ -1,10 +1,11 @@
 """Emitting conversation messages as step updates arrive.
 
-Each micro-batch stores its distinct steps, then recomputes the message
-sequence of every conversation it touched from all steps stored so far, and
-writes those conversations' messages as a new version. The view keeps each
-conversation's latest version, so a repeated step changes nothing and a
-step arriving late still takes its place in the numbering.
+A streaming aggregation keeps each conversation's distinct steps in Spark's
+state store and emits, in update mode, the conversations that received a
+step in a micro-batch. Each batch renumbers only those conversations and
+writes their messages as a new version in its own `batch_id` folder; the
+view keeps each conversation's latest version. A repeated step changes
+nothing and a step arriving late still takes its place in the numbering.
 """
 
 from __future__ import annotations
@@ -23,21 +24,18 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("role", T.StringType()), T.StructField("content", T.StringType())])
 
 
-def _reply_batch(batch: DataFrame, batch_id: int, steps_sink: str, messages_sink: str) -> None:
-    spark = batch.sparkSession
-    write_batch(batch.dropDuplicates(["conv_id", "step"]), steps_sink, batch_id)
-    stored = read_sink(spark, steps_sink, STEP_UPDATES_SCHEMA)
-    stored = stored.where(F.col("batch_id") <= batch_id).drop("batch_id")
-    touched = batch.select("conv_id").distinct()
-    steps = stored.join(touched, "conv_id", "left_semi")
+def _reply_batch(conversations: DataFrame, batch_id: int, messages_sink: str) -> None:
+    steps = conversations.select("conv_id", F.explode("steps").alias("s")).select("conv_id", "s.step", "s.messages")
     write_batch(flatten_messages(steps), messages_sink, batch_id)
 
 
-def run_reply_stream(spark: SparkSession, source: str, steps_sink: str, messages_sink: str,
-                     checkpoint: str, max_files: int | None = None) -> None:
+def run_reply_stream(spark: SparkSession, source: str, messages_sink: str, checkpoint: str,
+                     max_files: int | None = None) -> None:
     """Process all step updates available in `source`, then stop."""
     stream = parquet_stream(spark, source, STEP_UPDATES_SCHEMA, max_files)
-    q = (stream.writeStream.foreachBatch(lambda df, bid: _reply_batch(df, bid, steps_sink, messages_sink))
+    per_conv = stream.groupBy("conv_id").agg(F.collect_set(F.struct("step", "messages")).alias("steps"))
+    q = (per_conv.writeStream.outputMode("update")
+         .foreachBatch(lambda df, bid: _reply_batch(df, bid, messages_sink))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
