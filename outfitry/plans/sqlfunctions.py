@@ -37,14 +37,18 @@ def _preset_body(p: Preset, table: str) -> str:
         where.append(f"occassion = '{p.occasion}'")
     sets = ", ".join(f"collect_set(CASE WHEN category = '{SLOT_CATEGORIES[s]}' THEN item_desc END) AS s_{s}"
                      for s in p.slots)
-    views = []
-    for s in p.slots:
-        arr = f"s_{s}"
-        if s == "bottom" and p.dress_rule:
-            arr = "CASE WHEN lower(top) LIKE '%dress%' THEN array('') ELSE s_bottom END"
-        views.append(f"LATERAL VIEW OUTER explode({arr}) AS {s}")
-    return (f"SELECT user_id, {', '.join(p.slots)} FROM (SELECT user_id, {sets} FROM {table} "
-            f"WHERE {' AND '.join(where)} GROUP BY user_id) {' '.join(views)}")
+    rest = p.slots[1:]
+    # Tops are exploded first and spread by (owner, top), as in the DataFrame
+    # plan, so one owner's product is not expanded by a single task.
+    bottom = "s_bottom"
+    if p.dress_rule:
+        bottom = "CASE WHEN lower(top) LIKE '%dress%' THEN array('') ELSE s_bottom END"
+    carried = ", ".join(bottom + " AS s_bottom" if s == "bottom" else f"s_{s}" for s in rest)
+    tops = (f"SELECT user_id, top, {carried} FROM (SELECT user_id, {sets} FROM {table} "
+            f"WHERE {' AND '.join(where)} GROUP BY user_id) LATERAL VIEW OUTER explode(s_top) AS top "
+            f"WHERE {' OR '.join(f'size(s_{s}) > 0' for s in p.slots)} DISTRIBUTE BY user_id, top")
+    views = " ".join(f"LATERAL VIEW OUTER explode(s_{s}) AS {s}" for s in rest)
+    return f"SELECT user_id, {', '.join(p.slots)} FROM ({tops}) {views}"
 
 
 def _style_body(table: str, seed: int) -> str:
