@@ -83,11 +83,15 @@ def slot_sets(items: DataFrame, slots: tuple[str, ...], by: list[str], distinct:
 
 
 def expand_slots(sets: DataFrame, slots: tuple[str, ...], by: list[str], dress_rule: bool,
-                 fan_out: bool = True) -> DataFrame:
+                 fan_out: bool = True, partitions: int | None = None) -> DataFrame:
     """Turn per-owner slot arrays into one row per combination.
 
     An empty array yields one null. With `dress_rule`, a top containing
-    'dress' (any case) takes the single bottom ''.
+    'dress' (any case) takes the single bottom ''. With `fan_out`, rows are
+    hash-partitioned on (owner, top) before the other slots are exploded,
+    into `partitions` partitions (default: the session's shuffle
+    partitions); size it by the expected output, which can be far larger
+    than the input.
     """
     first, rest = slots[0], slots[1:]
     # A pooled aggregate returns one row even with no items; no slot filled means no outfit.
@@ -100,7 +104,8 @@ def expand_slots(sets: DataFrame, slots: tuple[str, ...], by: list[str], dress_r
         # The dress rule: a dress top takes the single bottom ''.
         df = df.withColumn("bottom", F.when(is_dress(first), F.array(F.lit(""))).otherwise(F.col("bottom")))
     if fan_out:
-        df = df.repartition(*[F.col(c) for c in by], F.col(first))
+        keys = [F.col(c) for c in by] + [F.col(first)]
+        df = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
     for s in rest:
         others = [c for c in df.columns if c != s]
         df = df.select(*others, F.explode_outer(s).alias(s))
@@ -109,17 +114,19 @@ def expand_slots(sets: DataFrame, slots: tuple[str, ...], by: list[str], dress_r
 
 def outfits(items: DataFrame, gender: str | None = None, occasion: str | None = None,
             slots: tuple[str, ...] = FOUR_SLOTS, dress_rule: bool = False,
-            by: list[str] | None = ("user_id",)) -> DataFrame:
+            by: list[str] | None = ("user_id",), partitions: int | None = None) -> DataFrame:
     """Distinct outfits per owner (or pooled over all owners with by=None)
     from prepared items, filtered by gender and occasion."""
     by = list(by or [])
     sets = slot_sets(keep_items(items, gender, occasion), slots, by)
-    return expand_slots(sets, slots, by, dress_rule)
+    return expand_slots(sets, slots, by, dress_rule, partitions=partitions)
 
 
-def preset_outfits(items: DataFrame, preset: str, by: list[str] | None = ("user_id",)) -> DataFrame:
+def preset_outfits(items: DataFrame, preset: str, by: list[str] | None = ("user_id",),
+                   partitions: int | None = None) -> DataFrame:
+    """The outfits of one of the seven presets."""
     p = PRESET_BY_NAME[preset]
-    return outfits(items, p.gender, p.occasion, p.slots, p.dress_rule, by)
+    return outfits(items, p.gender, p.occasion, p.slots, p.dress_rule, by, partitions)
 
 
 def raw_slot_product(items: DataFrame, by: list[str] | None = ("user_id",)) -> DataFrame:

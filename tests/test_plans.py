@@ -35,3 +35,12 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<brand_name:string,category:string,subcategory:string,subcolor:string,pattern:string>" in scan
     assert "PushedFilters" in scan
+
+
+def test_outfit_product_is_spread_by_owner_and_top(spark, small_dir):
+    from outfitry.operators import products
+    from outfitry.plans.wardrobe import prepared_items
+    plan = plan_of(outfits.women_formal_outfits(spark, small_dir))
+    assert "hashpartitioning(user_id" in plan and "REPARTITION_BY_COL" in plan
+    fixed = products.preset_outfits(prepared_items(spark, small_dir), "women_formal_outfits", partitions=5)
+    assert "hashpartitioning(user_id#" in plan_of(fixed) and ", 5), REPARTITION_BY_NUM" in plan_of(fixed)
