@@ -154,6 +154,32 @@ def _pooled_counts_sql() -> str:
 POOLED_OUTFIT_COUNTS_SQL = _pooled_counts_sql()
 
 
+def owner_outfit_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner: prepared rows in outfit slots, the all-outfits count and the
+    largest preset with its count (ties: smallest name), to find the owners
+    that dominate outfit output and size the fan-out before enumerating."""
+    items = prepared_items(spark, data_dir)
+    per = counts.outfit_counts(items, counts.preset_selections())
+    load = per.groupBy("user_id").agg(
+        F.max(F.when(F.col("preset") == "all_outfits_by_owner", F.col("n_outfits"))).alias("n_outfits_all"),
+        F.min(F.struct((-F.col("n_outfits")).alias("k"), F.col("preset").alias("p"))).alias("_m"))
+    slot_rows = items.where(F.col("category").isin(*products.SLOT_CATEGORIES.values())).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_items"))
+    out = load.join(slot_rows, "user_id", "left")
+    return out.select("user_id", F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"), "n_outfits_all",
+                      F.col("_m.p").alias("largest_preset"), (-F.col("_m.k")).cast(counts.COUNT_TYPE).alias("n_outfits_max"))
+
+
+OWNER_OUTFIT_LOAD_SQL = (
+    f"WITH c AS ({OUTFIT_COUNTS_BY_OWNER_SQL}), p AS ({prepared_sql()}) "
+    "SELECT c.user_id, coalesce(max(i.n), 0) AS n_items, "
+    "max(c.n_outfits) FILTER (WHERE c.preset = 'all_outfits_by_owner') AS n_outfits_all, "
+    "arg_min(c.preset, (-c.n_outfits, c.preset)) AS largest_preset, max(c.n_outfits) AS n_outfits_max "
+    "FROM c LEFT JOIN (SELECT user_id, count(*) AS n FROM p "
+    "WHERE category IN ('Top', 'Bottom', 'Footwear', 'Accessories', 'Bag') GROUP BY user_id) i USING (user_id) "
+    "GROUP BY c.user_id")
+
+
 # --- seeded order and samples ---------------------------------------------
 
 def shuffled_outfits(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -26,6 +26,7 @@ PAIRS = {
     "keyed_outfits_filtered": (outfits.keyed_outfits_filtered, outfits.KEYED_OUTFITS_FILTERED_SQL),
     "outfit_counts_by_owner": (outfits.outfit_counts_by_owner, outfits.OUTFIT_COUNTS_BY_OWNER_SQL),
     "pooled_outfit_counts": (outfits.pooled_outfit_counts, outfits.POOLED_OUTFIT_COUNTS_SQL),
+    "owner_outfit_load": (outfits.owner_outfit_load, outfits.OWNER_OUTFIT_LOAD_SQL),
     "item_rule_flags": (dresscode.item_rule_flags, dresscode.ITEM_RULE_FLAGS_SQL),
     "rule_flag_summary": (dresscode.rule_flag_summary, dresscode.RULE_FLAG_SUMMARY_SQL),
     "compliant_outfits_women_office": (dresscode.compliant_outfits_women_office,
