@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from .text import contains_any, has_word, norm
 
-RULE_IDS = (1, 2, 3, 4, 5, 6, 7, 8)
-ITEM_RULES = (1, 2, 4, 5, 6, 7)
 
 
 def _false_if_null(c: Column) -> Column:

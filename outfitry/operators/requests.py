@@ -11,7 +11,6 @@ from ..functions.text import contains_any, has_word, is_dress, norm
 from ..session import materialize
 from .ranking import hashed_positions
 
-ROUTE_COLUMNS = ("request_id", "ts", "user_id", "request", "gender", "occasion", "context", "dress_only", "tool")
 ANSWER_SLOTS = (("top", "Top"), ("bottom", "Bottom"), ("footwear", "Footwear"),
                 ("accessory", "Accessories"), ("bag", "Bag"))
 ANSWER_COLUMNS = ("request_id", "user_id", "gender", "answered",
