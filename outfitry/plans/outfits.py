@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import counts, products, sampling
 from ..operators.products import FIVE_SLOTS, FOUR_SLOTS
-from .sqltext import SLOT_CATEGORY, count_formula_sql, outfit_sql, prepared_sql
+from .sqltext import SLOT_CATEGORY, count_formula_sql, outfit_sql, prepared_sql, raw_product_sql
 from .wardrobe import prepared_items
 
 
@@ -62,6 +62,7 @@ def raw_slot_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.raw_slot_product(prepared_items(spark, data_dir, categories=KEYED_CATEGORIES))
 
 
+RAW_SLOT_PRODUCT_SQL = raw_product_sql()
 ALL_OUTFITS_BY_OWNER_SQL = outfit_sql(None, None, FOUR_SLOTS, False)
 MEN_FORMAL_OUTFITS_SQL = outfit_sql("Men", "Formal", FOUR_SLOTS, False)
 MEN_CASUAL_OUTFITS_SQL = outfit_sql("Men", "Casual", FOUR_SLOTS, False)

@@ -91,3 +91,15 @@ def sql_outfit_functions(spark: SparkSession, data_dir: str, seed: int = 42) ->
     calls = [f"SELECT '{n}' AS function_name, count(1) AS n_rows FROM {n}()" for n in names[:-1]]
     calls.append("SELECT 'get_style' AS function_name, count(1) AS n_rows FROM get_style('Formal')")
     return spark.sql(" UNION ALL ".join(calls))
+
+
+def _report_sql() -> str:
+    from .sqltext import outfit_sql
+    parts = [f"SELECT '{p.name}' AS function_name, count(*) AS n_rows FROM ({outfit_sql(p.gender, p.occasion, p.slots, p.dress_rule)})"
+             for p in PRESETS]
+    parts.append("SELECT 'get_style' AS function_name, count(*) AS n_rows FROM (SELECT DISTINCT user_id, category "
+                 "FROM garments WHERE category IN ('Top', 'Bottom') AND occassion = 'Formal')")
+    return " UNION ALL ".join(parts)
+
+
+SQL_OUTFIT_FUNCTIONS_SQL = _report_sql()

@@ -116,3 +116,17 @@ def count_formula_sql(counts: dict[str, str], slots: tuple[str, ...], dress_rule
         prod += f" * {one[s]}"
     empty = " AND ".join(f"{counts[s]} = 0" for s in slots)
     return f"CASE WHEN {empty} THEN 0 ELSE {prod} END"
+
+
+def raw_product_sql(items: str | None = None) -> str:
+    """Every combination of one item row per slot, repeats kept, as left joins
+    from the owners that have any row in the four slots."""
+    items = items or f"({prepared_sql()})"
+    slots = ("top", "bottom", "footwear", "accessory")
+    cats = ", ".join(f"'{SLOT_CATEGORY[s]}'" for s in slots)
+    ctes = [f"k AS (SELECT * FROM {items} p WHERE category IN ({cats}))", "o AS (SELECT DISTINCT user_id FROM k)"]
+    for s in slots:
+        ctes.append(f"s_{s} AS (SELECT user_id, item_desc AS v FROM k WHERE category = '{SLOT_CATEGORY[s]}')")
+    joins = " ".join(f"LEFT JOIN s_{s} ON s_{s}.user_id = o.user_id" for s in slots)
+    return (f"WITH {', '.join(ctes)} SELECT o.user_id, " + ", ".join(f"s_{s}.v AS {s}" for s in slots)
+            + f" FROM o {joins}")

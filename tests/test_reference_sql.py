@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from outfitry.plans import closet, dresscode, grading, logs, outfits, profiles, styling, wardrobe
+from outfitry.plans import closet, dresscode, grading, logs, outfits, profiles, sqlfunctions, styling, wardrobe
 
 from .helpers import assert_same_rows, duck_connection
 
@@ -23,6 +23,8 @@ PAIRS = {
     "women_casual_outfits": (outfits.women_casual_outfits, outfits.WOMEN_CASUAL_OUTFITS_SQL),
     "women_all_outfits": (outfits.women_all_outfits, outfits.WOMEN_ALL_OUTFITS_SQL),
     "keyed_outfits": (outfits.keyed_outfits, outfits.KEYED_OUTFITS_SQL),
+    "raw_slot_product": (outfits.raw_slot_product, outfits.RAW_SLOT_PRODUCT_SQL),
+    "sql_outfit_functions": (sqlfunctions.sql_outfit_functions, sqlfunctions.SQL_OUTFIT_FUNCTIONS_SQL),
     "keyed_outfits_filtered": (outfits.keyed_outfits_filtered, outfits.KEYED_OUTFITS_FILTERED_SQL),
     "outfit_counts_by_owner": (outfits.outfit_counts_by_owner, outfits.OUTFIT_COUNTS_BY_OWNER_SQL),
     "pooled_outfit_counts": (outfits.pooled_outfit_counts, outfits.POOLED_OUTFIT_COUNTS_SQL),
@@ -59,7 +61,7 @@ PAIRS = {
 }
 
 # Large products are checked on the smallest tables only.
-SMALL_ONLY = {"all_outfits_by_owner", "women_all_outfits", "keyed_outfits"}
+SMALL_ONLY = {"all_outfits_by_owner", "women_all_outfits", "keyed_outfits", "raw_slot_product", "sql_outfit_functions"}
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
