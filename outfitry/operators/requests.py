@@ -138,17 +138,20 @@ def candidates(items: DataFrame) -> DataFrame:
     return hashed_positions(cand, [*PROFILE, "slot"], F.xxhash64("user_id", "clothing_id"), ["clothing_id"])
 
 
-def answer(routed: DataFrame, items: DataFrame, seed: int) -> DataFrame:
+def answer(routed: DataFrame, items: DataFrame, seed: int, cand: DataFrame | None = None) -> DataFrame:
     """One outfit per routed request from the requester's own items.
 
     Each slot takes candidate number hash(seed, request, slot) mod n; the
     pick is an equi-join on that number, so no request is paired with all
-    of its owner's items. Returns the answer columns plus the route.
+    of its owner's items. `cand`, the numbered candidates of `items`, may be
+    passed in when several calls share one wardrobe. Returns the answer
+    columns plus the route.
     """
     req = (routed.withColumn("a_gender", answer_gender(seed))
            .withColumn("p_occ", F.coalesce(F.col("occasion"), F.lit("")))
            .withColumn("p_ctx", F.coalesce(F.col("context"), F.lit(""))))
-    cand = materialize(candidates(items))
+    if cand is None:
+        cand = materialize(candidates(items))
     sizes = cand.groupBy(*PROFILE, "slot").agg(F.count(F.lit(1)).alias("n"))
     slots = F.explode(F.array(*[F.lit(s) for s, _ in ANSWER_SLOTS])).alias("slot")
     per_slot = req.where(F.col("user_id").isNotNull()).select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import requests as Q
+from ..session import materialize
 from ..sources.tables import STYLE_REQUESTS_SCHEMA
 from .files import parquet_stream, read_sink, write_batch
 
@@ -28,9 +29,10 @@ SINK_SCHEMA = T.StructType(
        T.StructField("_channel", T.StringType())])
 
 
-def _answer_batch(best: DataFrame, batch_id: int, items: DataFrame, seed: int, sink: str) -> None:
+def _answer_batch(best: DataFrame, batch_id: int, items: DataFrame, cand: DataFrame, seed: int,
+                  sink: str) -> None:
     first = best.select("request_id", "r.ts", "r.request", "r.user_id", "r.channel")
-    answered = Q.answer(Q.route(first), items, seed)
+    answered = Q.answer(Q.route(first), items, seed, cand)
     key = first.select("request_id", F.col("request").alias("_request"), F.col("channel").alias("_channel"))
     out = answered.join(key, "request_id").withColumnRenamed("ts", "_ts")
     write_batch(out.select(*[f.name for f in SINK_SCHEMA.fields]), sink, batch_id)
@@ -44,9 +46,11 @@ def run_answer_stream(spark: SparkSession, source: str, items: DataFrame, seed:
     again resumes after the last committed batch.
     """
     stream = parquet_stream(spark, source, STYLE_REQUESTS_SCHEMA, max_files)
+    # The wardrobe is static: its numbered candidates are built once per run.
+    cand = materialize(Q.candidates(items))
     best = stream.groupBy("request_id").agg(F.min(F.struct("ts", "request", "user_id", "channel")).alias("r"))
     q = (best.writeStream.outputMode("update")
-         .foreachBatch(lambda df, bid: _answer_batch(df, bid, items, seed, sink))
+         .foreachBatch(lambda df, bid: _answer_batch(df, bid, items, cand, seed, sink))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
