@@ -1,9 +1,10 @@
 """Run one job and write its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m outfitry JOB DATA_DIR OUTPUT
+    python -m outfitry JOB DATA_DIR OUTPUT
 
-or `python -m outfitry JOB DATA_DIR OUTPUT` with a configured Spark
-installation. `--list` prints the job names.
+Spark settings, including `spark.checkpoint.dir`, come from the
+environment (`spark-defaults.conf` or `PYSPARK_SUBMIT_ARGS`). `--list`
+prints the job names.
 """
 
 from __future__ import annotations
