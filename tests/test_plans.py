@@ -44,3 +44,18 @@ def test_outfit_product_is_spread_by_owner_and_top(spark, small_dir):
     assert "hashpartitioning(user_id" in plan and "REPARTITION_BY_COL" in plan
     fixed = products.preset_outfits(prepared_items(spark, small_dir), "women_formal_outfits", partitions=5)
     assert "hashpartitioning(user_id#" in plan_of(fixed) and ", 5), REPARTITION_BY_NUM" in plan_of(fixed)
+
+
+def test_no_job_pairs_rows_without_a_key(spark, small_dir):
+    from outfitry.plans.jobs import JOBS
+    # Scoring requests against the small, size-checked set of rule vectors
+    # is the one keyless join.
+    keyless_ok = {"retrieve_policies", "policy_context_for_requests"}
+    for name, job in sorted(JOBS.items()):
+        if name.endswith("_stream"):
+            continue
+        plan = plan_of(job(spark, small_dir))
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+        assert "CartesianProduct" not in plan, name
+        if name not in keyless_ok:
+            assert "NestedLoopJoin" not in plan, name
