@@ -28,3 +28,8 @@ def publish_table(df: DataFrame, namespace: str, name: str, partition_by: list[s
         w = w.partitionBy(*partition_by)
     w.saveAsTable(f"`{namespace}`.`{name}`")
     return spark.table(f"`{namespace}`.`{name}`")
+
+
+def read_published(spark: SparkSession, namespace: str, name: str) -> DataFrame:
+    """Read a table published with `publish_table`, as it is stored now."""
+    return spark.table(f"`{namespace}`.`{name}`")

@@ -6,7 +6,7 @@ import os
 
 from outfitry.operators.prepare import prepare_wardrobe
 from outfitry.plans import closet, wardrobe
-from outfitry.sources.catalog import publish_table
+from outfitry.sources.catalog import publish_table, read_published
 from outfitry.sources.tables import read_policies_csv, read_wardrobe_csv
 
 HEADER = ("user_id,clothing_id,brand_name,age,gender,occassion,weather,category,subcategory,color,subcolor,"
@@ -45,3 +45,12 @@ def test_publish_replaces_previous_version(spark, small_dir):
     assert t2.count() == 5 and spark.table("scratch_ns.numbers").count() == 5
     assert wardrobe.prepare_wardrobe(spark, small_dir).count() == spark.read.parquet(f"{small_dir}/garments.parquet").count()
     assert [r.rule_id for r in closet.publish_policies(spark, small_dir).orderBy("rule_id").collect()] == list(range(1, 9))
+
+
+def test_publish_partitioned_and_read_back(spark, small_dir):
+    items = wardrobe.prepared_items(spark, small_dir)
+    publish_table(items, "scratch_ns", "items_by_category", partition_by=["category"])
+    back = read_published(spark, "scratch_ns", "items_by_category")
+    assert back.count() == items.count()
+    plan = back.where("category = 'Top'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(category" in plan
