@@ -106,3 +106,22 @@ def test_stream_equals_batch_across_restarts(spark, small_dir, scratch_dir):
     batch = rows_of(styling.answers_with_route(spark, small_dir, seed=42).select(*Q.ANSWER_COLUMNS))
     assert 0 < first < sum(final.values())
     assert final == batch
+
+
+def test_unanswered_reasons_on_hand_rows(spark):
+    from outfitry.operators.prepare import prepare_wardrobe
+
+    from .test_outfit_cases import item, raw
+    garments = raw(spark, [item("U1", "1", "Top", "Polo", gender="Men", occ="Casual"),
+                           item("U2", "2", "Top ", "Polo")])
+    ts = dt.datetime(2025, 3, 1)
+    reqs = spark.createDataFrame([(1, ts, None, "Casual looks for men", "chat"),
+                                  (2, ts, "U9", "Casual looks for men", "chat"),
+                                  (3, ts, "U1", "Formal looks for men", "chat"),
+                                  (4, ts, "U1", "Casual looks for men", "chat"),
+                                  (5, ts, "U2", "Formal looks for women", "chat")], STYLE_REQUESTS_SCHEMA)
+    answers = Q.answer(Q.route_requests(reqs), prepare_wardrobe(garments), seed=1)
+    got = {r.request_id: r.reason for r in Q.unanswered(answers, garments).collect()}
+    assert got == {1: "no_user", 2: "no_wardrobe", 3: "no_candidates", 5: "no_candidates"}
+    top = {r.request_id: r.top_id for r in answers.collect()}
+    assert top[4] == "001" and top[3] is None
