@@ -15,3 +15,15 @@ def test_invalid_vectors_ties_and_copies(spark):
     got = sorted((r.request_id, r.rank, r.policy_id, round(r.score, 6))
                  for r in retrieval.retrieve(requests, policies, k=2).collect())
     assert got == [(10, 1, 1, 1.0), (10, 2, 3, 1.0), (14, 1, 2, 0.707107), (14, 2, 4, 0.707107)]
+
+
+def test_fact_rules_first_match_wins(spark):
+    from outfitry.operators.evaluation import expected_facts
+    from outfitry.sources.tables import EVAL_CASES_SCHEMA
+    # Made-up expected facts for the test.
+    facts = ["  NO SNEAKERS or pumps ", "Leave the cap at home", "A cape is fine", "No denim jeans",
+             "A dress needs no skirt", "Do not mix men and women", "Menswear only", "Formal for a date",
+             "Professional settings are formal", "Be yourself", "No sneakers"]
+    cases = spark.createDataFrame([(1, "r", facts), (2, "r", []), (3, None, None)], EVAL_CASES_SCHEMA)
+    got = [(r.pos, r.rule_id) for r in expected_facts(cases).orderBy("request_id", "pos").collect()]
+    assert got == [(0, 5), (1, 7), (2, None), (3, 6), (4, 3), (5, 8), (6, None), (7, 1), (8, 2), (9, None), (10, 5)]
