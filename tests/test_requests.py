@@ -125,3 +125,20 @@ def test_unanswered_reasons_on_hand_rows(spark):
     assert got == {1: "no_user", 2: "no_wardrobe", 3: "no_candidates", 5: "no_candidates"}
     top = {r.request_id: r.top_id for r in answers.collect()}
     assert top[4] == "001" and top[3] is None
+
+
+def test_dress_wish_and_seeds(spark, small_dir):
+    from outfitry.operators.prepare import prepare_wardrobe
+
+    from .test_outfit_cases import item, raw
+    garments = raw(spark, [item("U1", "1", "Top", "Maxi Dress"), item("U1", "2", "Top", "Polo"),
+                           item("U1", "3", "Bottom", "Skirt"), item("U1", "4", "Bag", "Tote"),
+                           item("U1", "5", "Top", "Shirt", gender="Men")])
+    ts = dt.datetime(2025, 3, 1)
+    reqs = spark.createDataFrame([(i, ts, "U1", "Anything with a dress", "chat") for i in range(20)],
+                                 STYLE_REQUESTS_SCHEMA)
+    rows = Q.answer(Q.route_requests(reqs), prepare_wardrobe(garments), seed=3).collect()
+    assert all(r.gender == "Women" and r.top_id == "001" and r.bottom_id is None and r.bag_id == "004" for r in rows)
+    a = rows_of(styling.answers_with_route(spark, small_dir, seed=1))
+    b = rows_of(styling.answers_with_route(spark, small_dir, seed=2))
+    assert a != b
