@@ -51,3 +51,25 @@ def test_column_helpers(spark):
     separated = {r.k for r in ids.select(combination_id("a", "b", sep="-").alias("k")).collect()}
     assert len(plain) == 1 and len(separated) == 2
     assert F is not None
+
+
+WORDS = ["women", "woman", "men", "man", "office", "professional", "date", "update", "formal", "casual",
+         "dress", "dresses", "address", "look", "for", "a", "my", "Womenswear", "café"]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(st.sampled_from(WORDS), min_size=0, max_size=6), min_size=1, max_size=30))
+def test_routing_ignores_case_and_spacing(spark, phrases):
+    import datetime as dt
+
+    from outfitry.operators import requests as Q
+    from outfitry.sources.tables import STYLE_REQUESTS_SCHEMA
+    ts = dt.datetime(2025, 1, 1)
+    rows = []
+    for i, words in enumerate(phrases):
+        rows.append((2 * i, ts, "U1", " ".join(words), "chat"))
+        rows.append((2 * i + 1, ts, "U1", "  " + "\t ".join(w.upper() for w in words) + " \n", "chat"))
+    routed = {r.request_id: (r.gender, r.occasion, r.context, r.dress_only, r.tool)
+              for r in Q.route_requests(spark.createDataFrame(rows, STYLE_REQUESTS_SCHEMA)).collect()}
+    for i in range(len(phrases)):
+        assert routed[2 * i] == routed[2 * i + 1]
