@@ -52,6 +52,7 @@ CUES = {
 AGAINST = r"(?i)\b(?:version|isbn|order|token|serial|invoice|page|part|sku)\b"
 NEARBY = 40  # characters on each side
 LABELERS = 4
+PROPOSED = "kind is not null and not exact"
 ROUNDS = 25
 
 
@@ -91,7 +92,8 @@ def _is_valid(match: Column, digits: Column) -> Column:
 def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Exact and proposed spans: row, id, kind, exact, start, end and the labelers' votes.
 
-    A document without any still has one row, with a null kind.
+    A document without any still has a row, with a null kind, as do exact matches
+    that are not valid.
     """
     text = F.when(F.col(text_col).rlike(HINT), F.col(text_col))
     lists = [_spans(text, i, patterns[k], patterns is EXACT) for patterns in (EXACT, LOOSE) for i, k in enumerate(KINDS)]
@@ -101,8 +103,9 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     length, digits = F.length("match"), F.regexp_replace("match", "[^0-9]", "")
     placed = (rows.withColumn("end", F.sum(F.col("gap") + length).over(order))
               .withColumn("start", F.col("end") - length)
-              .withColumn("valid", F.col("exact") & _is_valid(F.col("match"), digits))
-              .where(F.col("kind").isNull() | ~F.col("exact") | F.col("valid")))
+              .withColumn("failed", F.col("exact") & ~_is_valid(F.col("match"), digits))
+              .withColumn("exact", F.col("exact") & ~F.col("failed"))
+              .withColumn("kind", F.when(~F.col("failed"), F.col("kind"))))
     # The exact pattern votes for what its own matches overlap.
     along = Window.partitionBy("row", "kind").orderBy("start", "end")
     earlier = F.max(F.when(F.col("exact"), F.col("end"))).over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -128,7 +131,7 @@ def label_patterns(spans: DataFrame) -> DataFrame:
     Dawid and Skene's model of independent labelers. There are at most 3^4
     different votes, so all rounds run on one small row.
     """
-    patterns = spans.where("not exact").groupBy("votes").count().agg(F.collect_list(F.struct("votes", "count")).alias("seen"))
+    patterns = spans.where(PROPOSED).groupBy("votes").count().agg(F.collect_list(F.struct("votes", "count")).alias("seen"))
     # rates[3 * labeler + vote] is how often the labeler votes so on personal data; others, on the rest.
     start = "named_struct('prior', 0.5D, 'rates', {yes}, 'others', {no})".format(
         yes="array_repeat(array(0.1D, 0.2D, 0.7D), 4)", no="array_repeat(array(0.6D, 0.3D, 0.1D), 4)")
@@ -153,7 +156,7 @@ def train_classifier(spans: DataFrame) -> DataFrame:
     '' holds the log odds of the labels as a whole. Features are few: kinds,
     lengths and counts up to 9.
     """
-    labelled = spans.where("not exact").join(F.broadcast(label_patterns(spans)), "votes")
+    labelled = spans.where(PROPOSED).join(F.broadcast(label_patterns(spans)), "votes")
     sums = (labelled.select("p", F.explode(F.concat("features", F.array(F.lit("")))).alias("feature"))
             .groupBy("feature").agg(F.sum("p").alias("yes"), F.sum(1 - F.col("p")).alias("no")))
     everything = sums.where("feature = ''").select(F.col("yes").alias("all_yes"), F.col("no").alias("all_no"))
@@ -181,7 +184,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                             lambda s, f: s + F.coalesce(weights[f], F.lit(0.0)))
     # Votes count once more: a span that no labeler supports is not added.
     supported = F.size(F.filter("votes", lambda v: v == 2)) > F.size(F.filter("votes", lambda v: v == 0))
-    added = ~F.col("exact") & ~F.col("overlaps") & (score > 0) & supported
+    added = F.expr(PROPOSED) & ~F.col("overlaps") & (score > 0) & supported
     one = F.when(F.col("exact") | added, F.struct("kind", "start", "end", "exact"))
     return (spans.groupBy("row", "id").agg(F.array_sort(F.collect_list(one)).alias("spans"))
             .select(F.col("id").alias(id_col), "spans"))
