@@ -25,11 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfitry.llm.text import WORDS, read_documents
-from outfitry.session import materialize
 
 WINDOW = 13
 SHARD_ROWS = 100_000  # excerpts for which one automaton is compiled
-COMMON = 1_000  # anchors that recur more often within batches are spread by window
+COMMON = 20_000  # anchors of more excerpts are not searched in one shard but spread by window
 MOST_COMMON = 1_000_000  # at most so many of them, so the list of them stays bounded
 
 
@@ -47,8 +46,8 @@ class Windows:
             self.anchor = self.first = self.last = np.zeros(0, dtype=np.int64)
             return
         # Long words are rare; equally long ones are ordered by hash.
-        length = np.minimum(np.fromiter(map(len, words), dtype=np.uint64, count=len(words)), np.uint64(255))
-        rank = ((np.uint64(255) - length) << np.uint64(56)) | (h >> np.uint64(8))
+        length = np.fromiter(map(len, words), dtype=np.uint64, count=len(words))
+        rank = ((np.uint64(255) - np.minimum(length, np.uint64(255))) << np.uint64(56)) | (h >> np.uint64(8))
         views = np.lib.stride_tricks.sliding_window_view(rank, WINDOW)
         place = np.arange(len(views)) + views.argmin(axis=1)
         self.first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
@@ -68,6 +67,13 @@ class Windows:
         return join(join(eight, four[8:]), one[12:])
 
 
+def among(anchors: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which anchors are in the sorted array `common`."""
+    if not len(common):
+        return np.zeros(len(anchors), dtype=bool)
+    return common[np.minimum(np.searchsorted(common, anchors), len(common) - 1)] == anchors
+
+
 def common_anchors(docs: DataFrame) -> np.ndarray:
     """Sorted anchors that very many excerpts share.
 
@@ -87,92 +93,121 @@ def common_anchors(docs: DataFrame) -> np.ndarray:
 
 
 def _excerpts(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(anchor, id, start, marks, checks) of every document, but for common anchors.
-
-    `start` is the excerpt's first window, `marks` has a byte for each word and
-    `checks` four bytes for each window.
+    """(anchor, id, start, excerpt) for all anchors of all documents.
+
+    `start` is the first of the excerpt's windows. The excerpt has a byte for each
+    word, then four for each window. Excerpts of common anchors are cut into
+    single windows with a key of their own. Where several documents of a batch
+    hold such a window, only the smallest id goes on to be compared; the others
+    are known to repeat it and get an empty excerpt. So not even a window that
+    most documents hold fills a shard.
     """
     known = docs.sparkSession.sparkContext.broadcast(common)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            anchor, ids, start, marks, checks = [], [], [], [], []
+            columns = anchor, ids, start, excerpts = [], [], [], []
+            single: dict[int, list[tuple[int, int, bytes]]] = {}
             for doc, text in zip(batch["id"].tolist(), batch["text"]):
                 w = Windows(text)
                 if not len(w.anchor):
                     continue
-                own = ~np.isin(w.anchor, known.value) if len(known.value) else slice(None)
-                first, last = w.first[own], w.last[own]
-                mark = (w.hashes >> np.uint64(56)).astype(np.uint8).tobytes()
-                check = w.window_hashes().astype(np.uint32).tobytes()
-                anchor.append(w.anchor[own])
+                is_common = among(w.anchor, known.value)
+                first, last = w.first[~is_common], w.last[~is_common]
+                marks = (w.hashes >> np.uint64(56)).astype(np.uint8).tobytes()
+                windows = w.window_hashes()
+                checks = windows.astype(np.uint32).tobytes()
+                anchor.append(w.anchor[~is_common])
                 ids.append(np.full(len(first), doc, dtype=np.int64))
                 start.append(first)
-                for a, b in zip(first.tolist(), last.tolist()):
-                    marks.append(mark[a:b + WINDOW])
-                    checks.append(check[4 * a:4 * b + 4])
-            if marks:
+                excerpts += [marks[a:b + WINDOW] + checks[4 * a:4 * b + 4] for a, b in zip(first.tolist(), last.tolist())]
+                for a, b in zip(w.first[is_common].tolist(), w.last[is_common].tolist()):
+                    for k, window in enumerate(windows[a:b + 1].view(np.int64).tolist(), a):
+                        single.setdefault(window, []).append((doc, k, marks[k:k + WINDOW] + checks[4 * k:4 * k + 4]))
+            rows = [(window if doc == least else doc, doc, k, excerpt if doc == least else b"")
+                    for window, own in single.items() for least in [min(own)[0]] for doc, k, excerpt in own]
+            if rows:
+                for column, values in zip(columns, zip(*rows)):
+                    column.extend(values) if column is excerpts else column.append(np.array(values, dtype=np.int64))
+            if excerpts:
                 yield pd.DataFrame({"anchor": np.concatenate(anchor), "id": np.concatenate(ids),
-                                    "start": np.concatenate(start), "marks": marks, "checks": checks})
+                                    "start": np.concatenate(start), "excerpt": excerpts})
 
-    return docs.mapInPandas(cut, "anchor long, id long, start int, marks binary, checks binary")
+    return docs.mapInPandas(cut, "anchor long, id long, start int, excerpt binary")
 
 
-def _common_windows(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(anchor, window, id, start) of every window whose anchor is common; `window` is its hash."""
-    known = docs.sparkSession.sparkContext.broadcast(common)
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, text in zip(batch["id"].tolist(), batch["text"]):
-                w = Windows(text)
-                own = np.isin(w.anchor, known.value)
-                if own.any():
-                    start = np.concatenate([np.arange(a, b + 1) for a, b in zip(w.first[own], w.last[own])])
-                    yield pd.DataFrame({"anchor": np.repeat(w.anchor[own], (w.last - w.first + 1)[own]),
-                                        "window": w.window_hashes()[start].view(np.int64), "id": doc, "start": start})
-
-    return docs.mapInPandas(cut, "anchor long, window long, id long, start long")
-
-
-def locate_repeats(excerpts: pd.DataFrame) -> pd.DataFrame:
-    """(id, start) of the windows in these excerpts that occur in one with a smaller id."""
-    rows = list(zip(*(excerpts[c].tolist() for c in ("id", "start", "marks", "checks"))))
-    first: dict[bytes, int] = {}
+def locate_repeats(excerpts: pd.DataFrame) -> list[tuple[int, int, int]]:
+    """(id, first, last) for runs of windows in these excerpts that occur in one with a smaller id."""
+    # Copies of an excerpt are searched once.
+    places: dict[int, dict[bytes, list[tuple[int, int]]]] = {}
+    for anchor, excerpt, doc, start in zip(*(excerpts[c].tolist() for c in ("anchor", "excerpt", "id", "start"))):
+        places.setdefault(anchor, {}).setdefault(excerpt, []).append((doc, start))
+    # The phrases that recur, with the first document of each.
+    first: dict[tuple[bytes, bytes], int] = {}
     recurring = set()
-    for doc, _, marks, checks in rows:
-        for k in range(len(marks) - WINDOW + 1):
-            window = marks[k:k + WINDOW] + checks[4 * k:4 * k + 4]
-            seen = first.setdefault(window, doc)
-            if seen != doc:
-                recurring.add(window)
-                if doc < seen:
-                    first[window] = doc
+    for found in places.values():
+        for excerpt, own in found.items():
+            doc = min(own)[0]
+            several = max(own)[0] != doc
+            words = (len(excerpt) - WINDOW + 1) // 5 + WINDOW - 1
+            if len(found) == 1:  # equal wherever its anchor occurs: one phrase
+                if several:
+                    phrase = excerpt[:words], excerpt[words:]
+                    first[phrase] = doc
+                    recurring.add(phrase)
+                continue
+            for k in range(words - WINDOW + 1):
+                phrase = excerpt[k:k + WINDOW], excerpt[words + 4 * k:words + 4 * k + 4]
+                seen = first.setdefault(phrase, doc)
+                if several or seen != doc:
+                    recurring.add(phrase)
+                    if doc < seen:
+                        first[phrase] = doc
     if not recurring:
-        return pd.DataFrame({"id": [], "start": []}, dtype="int64")
+        return []
     phrases = ahocorasick.Automaton()
-    for window in recurring:
-        phrase = window[:WINDOW].decode("latin-1")
-        phrases.add_word(phrase, phrases.get(phrase, {}) | {window[WINDOW:]: first[window]})
+    for marks, checks in recurring:
+        marks = marks.decode("latin-1")
+        _, earliest = phrases.get(marks, (0, {}))
+        earliest[checks] = first[marks.encode("latin-1"), checks]
+        phrases.add_word(marks, (len(marks), earliest))
     phrases.make_automaton()
-    found = []
-    for doc, start, marks, checks in rows:
-        for end, earliest in phrases.iter(marks.decode("latin-1")):
-            k = end - WINDOW + 1
-            if earliest.get(checks[4 * k:4 * k + 4], doc) < doc:
-                found.append((doc, start + k))
-    return pd.DataFrame(found, columns=["id", "start"], dtype="int64")
+    repeats = []
+    for found in places.values():
+        for excerpt, own in found.items():
+            if len(found) == len(own) == 1:
+                continue
+            words = (len(excerpt) - WINDOW + 1) // 5 + WINDOW - 1
+            runs: list[list[int]] = []  # first and last window, earliest document
+            for end, (length, earliest) in phrases.iter(excerpt[:words].decode("latin-1")):
+                k, last = end - length + 1, end - WINDOW + 1
+                doc = earliest.get(excerpt[words + 4 * k:words + 4 * last + 4])
+                if doc is None:
+                    continue
+                if runs and runs[-1][1:] == [k - 1, doc]:
+                    runs[-1][1] = last
+                else:
+                    runs.append([k, last, doc])
+            repeats += [(d, start + a, start + b) for d, start in own for a, b, doc in runs if doc < d]
+    return repeats
 
 
 def _search_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Searches a shard whose excerpts come sorted by anchor, some anchors at a time."""
     kept: list[pd.DataFrame] = []
 
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
+    def search(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        is_known = rows["excerpt"].str.len() == 0
+        if is_known.any():
+            known, rows = rows[is_known], rows[~is_known]
+            yield pd.DataFrame({"id": known["id"], "first": known["start"], "last": known["start"]})
+            if not len(rows):
+                return
         a = rows["anchor"].to_numpy()
         same = a[1:] == a[:-1]
         rows = rows[np.concatenate((same, [False])) | np.concatenate(([False], same))]
-        return locate_repeats(rows)
+        if found := locate_repeats(rows):
+            yield pd.DataFrame(found, columns=["id", "first", "last"])
 
     for batch in batches:
         if not len(batch):
@@ -182,25 +217,17 @@ def _search_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = pd.concat(kept, ignore_index=True)
             cut = int(np.searchsorted(rows["anchor"].to_numpy(), rows["anchor"].iloc[-1]))
             kept = [rows[cut:]]
-            yield search(rows[:cut])
+            yield from search(rows[:cut])
     if kept:
-        yield search(pd.concat(kept, ignore_index=True))
+        yield from search(pd.concat(kept, ignore_index=True))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(id, start) of every window of `docs` (id long, text) that a document with a smaller id holds too."""
+    """Windows of `docs` (id long, text) that a document with a smaller id holds too, as runs (id, first, last)."""
     docs = docs.where("id is not null")
-    common = common_anchors(docs)
-    shards = _excerpts(docs, common).repartition("anchor").sortWithinPartitions("anchor")
-    found = shards.mapInPandas(_search_shard, "id long, start long")
-    if not len(common):
-        return found
-    # Windows around common anchors are compared one by one: partial minima
-    # first, then a join that Spark can split.
-    single = materialize(_common_windows(docs, common))
-    earliest = single.groupBy("anchor", "window").agg(F.min("id").alias("earliest"))
-    more = single.join(earliest, ["anchor", "window"]).where("earliest < id")
-    return found.union(more.select("id", "start"))
+    excerpts = _excerpts(docs, common_anchors(docs))
+    shards = excerpts.repartition("anchor").sortWithinPartitions("anchor")
+    return shards.mapInPandas(_search_shard, "id long, first int, last int")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -212,25 +239,24 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns are ignored. Ids are whole numbers.
     """
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    starts = repeated_windows(plain).groupBy("id").agg(F.collect_list("start").alias("starts"))
+    runs = repeated_windows(plain).groupBy("id").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
-    def remove(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def remove(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, own in zip(texts, starts):
+        for text, begin, end in zip(texts, first, last):
             words = WORDS.findall(text or "")
             n = len(words)
-            if own is not None and len(own):
+            if begin is not None and n >= WINDOW:
+                inside = end < n  # only a row that shares its id with another text has others
                 steps = np.zeros(n + WINDOW + 1, dtype=np.int64)
-                at = np.unique(own)
-                at = at[at < n]
-                steps[at] += 1
-                steps[at + WINDOW] -= 1
+                np.add.at(steps, begin[inside], 1)
+                np.add.at(steps, end[inside] + WINDOW, -1)
                 words = [w for w, covered in zip(words, np.cumsum(steps)) if not covered]
             rows.append((n, n - len(words), " ".join(words)))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    return (plain.join(starts, "id", "left").select("id", remove("text", "starts").alias("r"))
+    return (plain.join(runs, "id", "left").select("id", remove("text", "first", "last").alias("r"))
             .select(F.col("id").alias(id_col), "r.*"))
 
 
