@@ -82,6 +82,10 @@ def slot_sets(items: DataFrame, slots: tuple[str, ...], by: list[str], distinct:
     ])
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def expand_slots(sets: DataFrame, slots: tuple[str, ...], by: list[str], dress_rule: bool,
                  fan_out: bool = True, partitions: int | None = None) -> DataFrame:
     """Turn per-owner slot arrays into one row per combination.
@@ -90,8 +94,9 @@ def expand_slots(sets: DataFrame, slots: tuple[str, ...], by: list[str], dress_r
     'dress' (any case) takes the single bottom ''. With `fan_out`, rows are
     hash-partitioned on (owner, top) before the other slots are exploded,
     into `partitions` partitions (default: the session's shuffle
-    partitions); size it by the expected output, which can be far larger
-    than the input.
+    partitions). The number is always fixed: left to itself, adaptive
+    execution would merge partitions by their small size before the product
+    makes them large.
     """
     first, rest = slots[0], slots[1:]
     # A pooled aggregate returns one row even with no items; no slot filled means no outfit.
@@ -105,7 +110,7 @@ def expand_slots(sets: DataFrame, slots: tuple[str, ...], by: list[str], dress_r
         df = df.withColumn("bottom", F.when(is_dress(first), F.array(F.lit(""))).otherwise(F.col("bottom")))
     if fan_out:
         keys = [F.col(c) for c in by] + [F.col(first)]
-        df = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+        df = df.repartition(partitions or shuffle_partitions(df), *keys)
     for s in rest:
         others = [c for c in df.columns if c != s]
         df = df.select(*others, F.explode_outer(s).alias(s))
@@ -151,7 +156,7 @@ def keyed_outfits(items: DataFrame, by: list[str] | None = ("user_id",), sep: st
                               F.struct(F.col("item_desc").alias("d"), F.col("clothing_id").alias("i")))).alias(s)
         for s in FOUR_SLOTS])
     df = sets.select(*by, F.explode("top").alias("top"), *FOUR_SLOTS[1:])
-    df = df.repartition(*[F.col(c) for c in by], F.col("top"))
+    df = df.repartition(shuffle_partitions(df), *[F.col(c) for c in by], F.col("top"))
     for s in FOUR_SLOTS[1:]:
         others = [c for c in df.columns if c != s]
         df = df.select(*others, F.explode(s).alias(s))

@@ -29,7 +29,7 @@ def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def _preset_body(p: Preset, table: str) -> str:
+def _preset_body(p: Preset, table: str, partitions: int) -> str:
     where = [f"category IN ({', '.join(repr(SLOT_CATEGORIES[s]) for s in p.slots)})"]
     if p.gender:
         where.append(f"gender IN ('{p.gender}', 'Unisex')")
@@ -44,9 +44,9 @@ def _preset_body(p: Preset, table: str) -> str:
     if p.dress_rule:
         bottom = "CASE WHEN lower(top) LIKE '%dress%' THEN array('') ELSE s_bottom END"
     carried = ", ".join(bottom + " AS s_bottom" if s == "bottom" else f"s_{s}" for s in rest)
-    tops = (f"SELECT user_id, top, {carried} FROM (SELECT user_id, {sets} FROM {table} "
+    tops = (f"SELECT /*+ REPARTITION({partitions}, user_id, top) */ user_id, top, {carried} FROM (SELECT user_id, {sets} FROM {table} "
             f"WHERE {' AND '.join(where)} GROUP BY user_id) LATERAL VIEW OUTER explode(s_top) AS top "
-            f"WHERE {' OR '.join(f'size(s_{s}) > 0' for s in p.slots)} DISTRIBUTE BY user_id, top")
+            f"WHERE {' OR '.join(f'size(s_{s}) > 0' for s in p.slots)}")
     views = " ".join(f"LATERAL VIEW OUTER explode(s_{s}) AS {s}" for s in rest)
     return f"SELECT user_id, {', '.join(p.slots)} FROM ({tops}) {views}"
 
@@ -68,10 +68,11 @@ def register_outfit_functions(spark: SparkSession, prepared_table: str, raw_tabl
     """Define the seven preset functions over `prepared_table` and
     `get_style(p_occasion)` over the uncleaned `raw_table`; returns their names."""
     names = []
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for p in PRESETS:
         cols = ", ".join(["user_id STRING"] + [f"{s} STRING" for s in p.slots])
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {p.name}() RETURNS TABLE ({cols}) "
-                  f"COMMENT '{_quote(FUNCTION_COMMENTS[p.name])}' RETURN {_preset_body(p, prepared_table)}")
+                  f"COMMENT '{_quote(FUNCTION_COMMENTS[p.name])}' RETURN {_preset_body(p, prepared_table, partitions)}")
         names.append(p.name)
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION get_style(p_occasion STRING) RETURNS TABLE "
               "(user_id STRING, occassion STRING, category STRING, brand_name STRING, product_display_name STRING) "

@@ -41,11 +41,22 @@ def test_outfit_product_is_spread_by_owner_and_top(spark, small_dir):
     from outfitry.operators import products
     from outfitry.plans.wardrobe import prepared_items
     plan = plan_of(outfits.women_formal_outfits(spark, small_dir))
-    assert "hashpartitioning(user_id" in plan and "REPARTITION_BY_COL" in plan
+    assert "hashpartitioning(user_id" in plan and "REPARTITION_BY_NUM" in plan
     fixed = products.preset_outfits(prepared_items(spark, small_dir), "women_formal_outfits", partitions=5)
     assert "hashpartitioning(user_id#" in plan_of(fixed) and ", 5), REPARTITION_BY_NUM" in plan_of(fixed)
 
 
+def test_products_run_in_many_tasks(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from outfitry.plans import sqlfunctions
+    sqlfunctions.sql_outfit_functions(spark, small_dir)
+    for df in (outfits.women_all_outfits(spark, small_dir), outfits.keyed_outfits(spark, small_dir),
+               spark.sql("SELECT * FROM women_all_outfits()")):
+        rows = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(rows) == 8 and max(rows) < sum(rows) / 2
+
+
 def test_no_job_pairs_rows_without_a_key(spark, small_dir):
     from outfitry.plans.jobs import JOBS
     # Scoring requests against the small, size-checked set of rule vectors
