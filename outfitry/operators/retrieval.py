@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small
+from .joins import fits_broadcast
+
 
 def _dot(a: str, b: str):
     return F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: x.cast("double") * y.cast("double")),
@@ -23,14 +24,21 @@ def retrieve(requests: DataFrame, policies: DataFrame, k: int = 5) -> DataFrame:
     Repeated request ids are identical rows and are reduced to one. A vector
     is valid if non-null, as long as the policy vectors, and of non-zero
     norm. Ranks run 1..k by score descending, ties by smaller policy id.
-    The rule vectors are broadcast while their row count is small.
+    Policy vectors are broadcast while they are small in bytes. Beyond that,
+    requests are spread over as many parts as there are shuffle partitions,
+    and each part meets a copy of the policies.
     """
     req = requests.groupBy("request_id").agg(F.first("embedding", ignorenulls=True).alias("q"))
     pol = policies.select("policy_id", F.col("embedding").alias("p"), F.size("embedding").alias("dim"))
     pol = pol.withColumn("p_norm", _norm("p"))
-    pol_side = broadcast_if_small(pol)
     req = req.where(F.col("q").isNotNull()).withColumn("q_norm", _norm("q"))
-    pairs = req.join(pol_side, (F.size("q") == F.col("dim")) & (F.col("q_norm") > 0))
+    valid = (F.size("q") == F.col("dim")) & (F.col("q_norm") > 0)
+    if fits_broadcast(pol, 4 * F.col("dim")):
+        pairs = req.join(F.broadcast(pol), valid)
+    else:
+        n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pairs = (req.withColumn("part", F.pmod(F.xxhash64("request_id"), F.lit(n)).cast("int"))
+                 .join(pol.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))), "part").where(valid))
     scored = pairs.select("request_id", "policy_id", (_dot("q", "p") / (F.col("q_norm") * F.col("p_norm"))).alias("score"))
     w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("policy_id").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

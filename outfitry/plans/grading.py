@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import evaluation, requests as Q, retrieval
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import fits_broadcast
 from ..operators.rules import outfit_violations
 from ..session import materialize
 from ..sources.tables import read_table
@@ -26,7 +26,8 @@ def policy_context_for_requests(spark: SparkSession, data_dir: str, k: int = 5)
     ranked = retrieve_policies(spark, data_dir, k)
     rules = read_table(spark, data_dir, "dress_rules").select(
         F.regexp_extract("fashion_rules", r"Rule\s*(\d+)", 1).cast("bigint").alias("policy_id"), "description")
-    texts = ranked.join(broadcast_if_small(rules), "policy_id", "left").groupBy("request_id").agg(
+    rules = F.broadcast(rules) if fits_broadcast(rules, F.octet_length("description")) else rules
+    texts = ranked.join(rules, "policy_id", "left").groupBy("request_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "description"))).alias("_r"))
     routed = route_requests(spark, data_dir).select("request_id", "request", "tool")
     out = texts.join(routed, "request_id")
@@ -43,7 +44,9 @@ def _graded(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     # An answer depends only on its own request, the seed and the wardrobe,
     # so only the evaluated requests are answered.
     routed = route_requests(spark, data_dir).join(cases.select("request_id"), "request_id", "left_semi")
-    answers = materialize(Q.answer(routed, prepared_items(spark, data_dir), seed))
+    owners = routed.select("user_id").distinct()
+    wardrobes = prepared_items(spark, data_dir).join(owners, "user_id", "left_semi")
+    answers = materialize(Q.answer(routed, wardrobes, seed))
     violations = outfit_violations(Q.answer_picks(answers), prepared_items(spark, data_dir), key="request_id")
     return evaluation.evaluate(cases, evaluation.expected_facts(cases), answers, violations)
 

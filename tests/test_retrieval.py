@@ -17,6 +17,42 @@ def test_invalid_vectors_ties_and_copies(spark):
     assert got == [(10, 1, 1, 1.0), (10, 2, 3, 1.0), (14, 1, 2, 0.707107), (14, 2, 4, 0.707107)]
 
 
+def test_many_policies_are_spread_by_request(spark, monkeypatch):
+    # Made-up vectors for the test.
+    from outfitry.operators import joins
+    policies = spark.createDataFrame([(i, [float(i % 7), 1.0, float(i % 3)]) for i in range(40)], POLICY_VECTORS_SCHEMA)
+    requests = spark.createDataFrame([(i, [1.0, float(i % 5), 2.0]) for i in range(300)], REQUEST_VECTORS_SCHEMA)
+    small = sorted(map(tuple, retrieval.retrieve(requests, policies).collect()))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        spread = retrieval.retrieve(requests, policies)
+        assert sorted(map(tuple, spread.collect())) == small
+        plan = spread._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and ", part#" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_grading_of_answers_that_break_rules(spark):
+    # Made-up requests, answers and violations for the test.
+    from outfitry.operators.evaluation import evaluate, expected_facts, summarise
+    from outfitry.sources.tables import EVAL_CASES_SCHEMA
+    facts = ["No sneakers", "No jeans", "Smile"]
+    cases = spark.createDataFrame([(1, "r", facts), (2, "r", facts), (3, "r", facts), (4, "r", None), (5, "r", facts)],
+                                  EVAL_CASES_SCHEMA)
+    answers = spark.createDataFrame([(1, True), (2, True), (3, False), (4, True)], "request_id long, answered boolean")
+    broken = spark.createDataFrame([(2, 5), (2, 5), (2, 8), (1, 8)], "request_id long, rule_id int")
+    graded = evaluate(cases, expected_facts(cases), answers, broken)
+    got = {r.request_id: (r.answered, r.n_facts, r.n_unchecked, r.n_met, r.passed) for r in graded.collect()}
+    assert got == {1: (True, 3, 1, 2, True), 2: (True, 3, 1, 1, False), 3: (False, 3, 1, 0, False),
+                   4: (True, 0, 0, 0, True), 5: (False, 3, 1, 0, False)}
+    routed = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "b")], "request_id long, tool string")
+    summary = {r.tool: tuple(r)[1:] for r in summarise(graded, routed).collect()}
+    assert summary == {"a": (2, 2, 1, 3, 4), "b": (2, 1, 1, 0, 2), None: (1, 0, 0, 0, 2)}
+
+
 def test_fact_rules_first_match_wins(spark):
     from outfitry.operators.evaluation import expected_facts
     from outfitry.sources.tables import EVAL_CASES_SCHEMA
