@@ -14,7 +14,7 @@ NULL_TOKENS = (
 )
 
 # Leading or trailing spaces, tabs and line breaks.
-OUTER_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+OUTER_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -53,6 +53,11 @@ def item_description(pattern="pattern", subcolor="subcolor", brand="brand_name",
     return F.concat_ws(" ", *parts)
 
 
+def utc_day(ts: str | Column) -> Column:
+    """The UTC day of a time stamp, in any session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / 86_400_000_000).cast("int"))
+
+
 def norm(c: str | Column) -> Column:
     """Lower-cased value without outer white space, for rule comparisons."""
     return F.lower(strip_outer_space(c))

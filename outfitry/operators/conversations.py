@@ -8,7 +8,7 @@ share one shuffle; message numbering gathers nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SYSTEM_PROMPT = "Use tools to retrieve all information needed."
@@ -24,8 +24,14 @@ def build_prompts(turns: DataFrame, system_prompt: str | None = DEFAULT_SYSTEM_P
     return per.select("conv_id", msgs.alias("messages")).withColumn("n_messages", F.size("messages").cast("int"))
 
 
-def _status(tool_calls: F.Column) -> F.Column:
-    return F.when(F.coalesce(F.size(tool_calls), F.lit(0)) > 0, F.lit("continue")).otherwise(F.lit("end"))
+def _length(items: str | Column) -> Column:
+    """Entries of an array, 0 for null (where size() gives -1 or null, by session setting)."""
+    items = F.col(items) if isinstance(items, str) else items
+    return F.when(items.isNotNull(), F.size(items)).otherwise(0)
+
+
+def _status(tool_calls: Column) -> Column:
+    return F.when(_length(tool_calls) > 0, F.lit("continue")).otherwise(F.lit("end"))
 
 
 def conversation_status(turns: DataFrame) -> DataFrame:
@@ -43,7 +49,7 @@ def flatten_messages(updates: DataFrame) -> DataFrame:
     table of one row per step and joined back.
     """
     steps = updates.dropDuplicates(["conv_id", "step"])
-    sizes = steps.select("conv_id", "step", F.coalesce(F.size("messages"), F.lit(0)).alias("_n")).where("_n > 0")
+    sizes = steps.select("conv_id", "step", _length("messages").alias("_n")).where("_n > 0")
     before = Window.partitionBy("conv_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("conv_id", "step", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     msgs = steps.select("conv_id", "step", F.posexplode("messages").alias("pos", "m"))
@@ -52,20 +58,29 @@ def flatten_messages(updates: DataFrame) -> DataFrame:
                       F.col("pos").cast("int").alias("pos"), "m.role", "m.content")
 
 
+def _is_json_object(body: Column) -> Column:
+    """Whether the whole text is one valid JSON object, with nothing after it.
+
+    The parser stops at the end of the first value, so the text is read inside
+    two wrappers: no trailing text can close both and leave them valid.
+    """
+    inside_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    inside_object = F.get_json_object(F.concat(F.lit('{"b":'), body, F.lit(',"end":1}')), "$.end") == "1"
+    return F.coalesce(body.rlike(r"\A[ \t\r\n]*\{") & inside_array & inside_object, F.lit(False))
+
+
 def extract_replies(completions: DataFrame) -> DataFrame:
     """The first choice's message text of each logged model response.
 
     `parsed` requires the whole body to be one valid JSON object (nothing
-    after it); `reply` is null unless that content is a JSON string.
+    after it; repeated keys are valid); `reply` is null unless that content is a
+    JSON string.
     """
-    v = F.expr("try_parse_json(body)")
-    whole = F.expr("json_array_length(concat('[', body, ']'))") == 1
-    parsed = F.coalesce(v.isNotNull() & F.expr("schema_of_variant(try_parse_json(body))").startswith("OBJECT") & whole,
-                        F.lit(False))
-    path = "'$.choices[0].message.content'"
-    is_str = F.expr(f"schema_of_variant(try_variant_get(try_parse_json(body), {path}, 'variant'))") == "STRING"
-    reply = F.when(parsed & F.coalesce(is_str, F.lit(False)),
-                   F.expr(f"try_variant_get(try_parse_json(body), {path}, 'string')"))
+    parsed = _is_json_object(F.col("body"))
+    message = F.get_json_object("body", "$.choices[0].message")
+    # A string keeps its quotes inside the message's own text.
+    is_string = message.rlike(r'\A\{(?:[^"]|"(?:[^"\\]|\\.)*+")*?"content"\s*+:\s*+"')
+    reply = F.when(parsed & is_string, F.get_json_object("body", "$.choices[0].message.content"))
     return completions.select("conv_id", "turn", parsed.alias("parsed"), reply.alias("reply"))
 
 
@@ -85,7 +100,7 @@ def conversation_summary(turns: DataFrame) -> DataFrame:
     t = turns.repartition("conv_id").dropDuplicates(["conv_id", "turn"])
     per = t.groupBy("conv_id").agg(
         F.count(F.lit(1)).alias("n_turns"),
-        F.sum(F.coalesce(F.size("tool_calls"), F.lit(0))).cast("bigint").alias("n_tool_calls"),
+        F.sum(_length("tool_calls")).cast("bigint").alias("n_tool_calls"),
         F.min_by("role", "turn").alias("first_role"), F.max_by("role", "turn").alias("last_role"),
         F.min("turn").alias("_lo"), F.max("turn").alias("_hi"), F.max_by("tool_calls", "turn").alias("_tc"))
     gaps = ~((F.col("_lo") == 0) & (F.col("_hi") == F.col("n_turns") - 1))

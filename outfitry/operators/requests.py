@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
 from ..functions.keys import seeded_key
 from ..functions.text import contains_any, has_word, is_dress, norm
 from ..session import materialize
-from .ranking import hashed_positions
 
 ANSWER_SLOTS = (("top", "Top"), ("bottom", "Bottom"), ("footwear", "Footwear"),
                 ("accessory", "Accessories"), ("bag", "Bag"))
@@ -87,7 +86,7 @@ def _eligible(gender: str, occasion: str, context: str) -> F.Column:
 
 
 def candidates(items: DataFrame) -> DataFrame:
-    """Eligible item ids per owner, route profile and slot, numbered 0..n-1.
+    """Eligible item ids per owner, route profile and slot, numbered 0..n-1 in `pos`, with `n`.
 
     An id is eligible for a slot when every prepared row of it has exactly
     the slot's category, the answer gender or 'Unisex', the routed occasion
@@ -135,7 +134,10 @@ def candidates(items: DataFrame) -> DataFrame:
                        F.explode(dress_keys).alias("p_dress"),
                        F.coalesce("dress_desc", "any_desc").alias("desc"),
                        F.col("dress_desc").isNotNull().alias("has_dress"))
-    return hashed_positions(cand, [*PROFILE, "slot"], F.xxhash64("user_id", "clothing_id"), ["clothing_id"])
+    # One owner's items of one slot are few enough to number in one window.
+    group = Window.partitionBy(*PROFILE, "slot")
+    order = group.orderBy(F.xxhash64("user_id", "clothing_id"), "clothing_id")
+    return cand.withColumn("pos", (F.row_number().over(order) - 1).cast("bigint")).withColumn("n", F.count(F.lit(1)).over(group))
 
 
 def answer(routed: DataFrame, items: DataFrame, seed: int, cand: DataFrame | None = None) -> DataFrame:
@@ -152,14 +154,14 @@ def answer(routed: DataFrame, items: DataFrame, seed: int, cand: DataFrame | Non
            .withColumn("p_ctx", F.coalesce(F.col("context"), F.lit(""))))
     if cand is None:
         cand = materialize(candidates(items))
-    sizes = cand.groupBy(*PROFILE, "slot").agg(F.count(F.lit(1)).alias("n"))
+    sizes = cand.where("pos = 0").select(*PROFILE, "slot", "n")
     slots = F.explode(F.array(*[F.lit(s) for s, _ in ANSWER_SLOTS])).alias("slot")
     per_slot = req.where(F.col("user_id").isNotNull()).select(
         "request_id", "user_id", "a_gender", "p_occ", "p_ctx", "dress_only", slots)
     per_slot = per_slot.withColumn("p_dress", (F.col("slot") == "top") & F.col("dress_only")).drop("dress_only")
     sized = per_slot.join(sizes, [*PROFILE, "slot"])
     sized = sized.withColumn("pos", F.pmod(seeded_key(seed, F.col("request_id"), F.col("slot")), F.col("n")))
-    picked = sized.join(cand, [*PROFILE, "slot", "pos"]).select("request_id", "slot", "clothing_id", "desc", "has_dress")
+    picked = sized.join(cand.drop("n"), [*PROFILE, "slot", "pos"]).select("request_id", "slot", "clothing_id", "desc", "has_dress")
     wide = picked.groupBy("request_id").agg(*[
         F.max(F.when(F.col("slot") == s, F.struct(F.col("clothing_id").alias("id"), F.col("desc").alias("d"),
                                                   F.col("has_dress").alias("x")))).alias(s)
@@ -192,7 +194,9 @@ def answer_picks(answers: DataFrame) -> DataFrame:
 def unanswered(answers: DataFrame, garments: DataFrame) -> DataFrame:
     """Requests without an outfit and why: no_user, no_wardrobe or no_candidates."""
     owners = garments.select("user_id").distinct().withColumn("_has", F.lit(True))
-    a = answers.where(~F.col("answered")).join(owners, "user_id", "left")
+    # Requests without a user each get a key of their own, so they do not meet in one task.
+    key = F.coalesce("user_id", F.concat(F.lit("\0"), F.col("request_id")))
+    a = answers.where(~F.col("answered")).withColumn("_key", key).join(owners.withColumnRenamed("user_id", "_key"), "_key", "left")
     reason = (F.when(F.col("user_id").isNull(), F.lit("no_user"))
               .when(F.col("_has").isNull(), F.lit("no_wardrobe")).otherwise(F.lit("no_candidates")))
     return a.select("request_id", "user_id", reason.alias("reason"))

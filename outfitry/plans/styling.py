@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import utc_day
 from ..operators import requests as Q
 from ..operators.rules import outfit_violations
 from ..sources.catalog import publish_table
@@ -23,7 +24,7 @@ def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed requests per UTC day and preset."""
     r = route_requests(spark, data_dir)
-    return r.groupBy(F.to_date("ts").alias("day"), "tool").agg(
+    return r.groupBy(utc_day("ts").alias("day"), "tool").agg(
         F.count(F.lit(1)).alias("n_requests"), F.count_distinct("user_id").alias("n_owners"),
         F.count(F.when(F.col("dress_only"), 1)).alias("n_dress_only"))
 
@@ -54,20 +55,20 @@ def unanswered_requests(spark: SparkSession, data_dir: str, seed: int = SEED) ->
 
 def answer_coverage_daily(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Per UTC day: requests, answered requests and requests without a wardrobe."""
-    a = answers_with_route(spark, data_dir, seed)
+    # One row per requester and day before the join, so heavy requesters weigh nothing there.
+    a = answers_with_route(spark, data_dir, seed).groupBy("user_id", utc_day("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("answered"), 1)).alias("n_ok"))
     owners = read_table(spark, data_dir, "garments").select("user_id").distinct().withColumn("_has", F.lit(True))
-    a = a.join(owners, "user_id", "left")
-    no_wardrobe = ~F.col("answered") & (F.col("user_id").isNull() | F.col("_has").isNull())
-    return a.groupBy(F.to_date("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_requests"), F.count(F.when(F.col("answered"), 1)).alias("n_answered"),
-        F.count(F.when(no_wardrobe, 1)).alias("n_no_wardrobe"))
+    missing = F.when(F.col("_has").isNull(), F.col("n") - F.col("n_ok")).otherwise(0)
+    return a.join(owners, "user_id", "left").groupBy("day").agg(
+        F.sum("n").alias("n_requests"), F.sum("n_ok").alias("n_answered"), F.sum(missing).alias("n_no_wardrobe"))
 
 
 def owner_request_load(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Per requester: requests, active days, wardrobe rows and answered requests."""
     a = answers_with_route(spark, data_dir, seed).where(F.col("user_id").isNotNull())
     per = a.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_requests"), F.count_distinct(F.to_date("ts")).alias("n_days"),
+        F.count(F.lit(1)).alias("n_requests"), F.count_distinct(utc_day("ts")).alias("n_days"),
         F.count(F.when(F.col("answered"), 1)).alias("n_answered"))
     items = read_table(spark, data_dir, "garments").groupBy("user_id").agg(F.count(F.lit(1)).alias("n_items"))
     out = per.join(items, "user_id", "left")
