@@ -4,7 +4,8 @@
 
 Spark settings, including `spark.checkpoint.dir`, come from the
 environment (`spark-defaults.conf` or `PYSPARK_SUBMIT_ARGS`). `--list`
-prints the job names.
+prints the job names. For `load_wardrobe_csv`, DATA_DIR is the CSV file or a
+folder of them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from .plans.jobs import JOBS
+from .plans.wardrobe import load_wardrobe_csv
+from .session import release
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -24,14 +27,16 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("output", nargs="?", help="folder for the result (Parquet, replaced)")
     ap.add_argument("--list", action="store_true", help="print the job names and exit")
     args = ap.parse_args(argv)
+    jobs = {**JOBS, "load_wardrobe_csv": load_wardrobe_csv}
     if args.list:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted(jobs)))
         return 0
-    if not (args.job and args.data_dir and args.output) or args.job not in JOBS:
+    if not (args.job and args.data_dir and args.output) or args.job not in jobs:
         ap.print_usage(sys.stderr)
         return 2
     spark = SparkSession.builder.appName(f"outfitry {args.job}").getOrCreate()
-    JOBS[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    jobs[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    release(spark)
     return 0
 
 

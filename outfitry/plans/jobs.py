@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import closet, dresscode, grading, logs, outfits, profiles, sqlfunctions, streams, styling, wardrobe
+from . import assistant, closet, dresscode, grading, logs, outfits, profiles, sqlfunctions, streams, styling, wardrobe
 
 JOBS = {
     f.__name__: f for f in (
@@ -24,6 +24,7 @@ JOBS = {
         grading.evaluate_answers, grading.evaluation_summary,
         logs.build_prompts, logs.conversation_status, logs.flatten_messages, logs.extract_replies,
         logs.tool_call_counts, logs.conversation_summary,
+        assistant.compare_tool_choices, assistant.wardrobe_gaps, assistant.request_trace,
         profiles.wardrobe_quality_report, profiles.garment_duplicates, profiles.slot_inventory,
         profiles.description_collisions, profiles.wardrobe_size_quantiles, profiles.approx_distinct_descriptions,
         streams.answer_requests_stream, streams.reply_chunks_stream, sqlfunctions.sql_outfit_functions,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import job_dir
@@ -20,7 +18,7 @@ def answer_requests_stream(spark: SparkSession, data_dir: str, seed: int = SEED)
     seed under the shared folder, so a rerun resumes rather than repeats.
     """
     source = table_path(data_dir, "style_requests")
-    base = job_dir(spark, "answer_requests_stream", os.path.abspath(source), seed)
+    base = job_dir(spark, "answer_requests_stream", source, seed)
     answers.run_answer_stream(spark, source, prepared_items(spark, data_dir), seed,
                               f"{base}/answers", f"{base}/checkpoint")
     return answers.answers_view(spark, f"{base}/answers")
@@ -29,6 +27,6 @@ def answer_requests_stream(spark: SparkSession, data_dir: str, seed: int = SEED)
 def reply_chunks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit conversation messages as step updates arrive; returns the messages so far."""
     source = table_path(data_dir, "step_updates")
-    base = job_dir(spark, "reply_chunks_stream", os.path.abspath(source))
+    base = job_dir(spark, "reply_chunks_stream", source)
     replies.run_reply_stream(spark, source, f"{base}/messages", f"{base}/checkpoint")
     return replies.messages_view(spark, f"{base}/messages")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.prepare import prepare_wardrobe as clean_wardrobe
 from ..sources.catalog import publish_table
-from ..sources.tables import read_table
+from ..sources.tables import read_table, read_wardrobe_csv
 from .sqltext import prepared_sql
 
 NAMESPACE = "wardrobe"
@@ -54,3 +54,12 @@ def prepare_wardrobe_blank_unspecified(spark: SparkSession, data_dir: str, names
                                        table: str = "items_blank_unspecified") -> DataFrame:
     """Prepared wardrobe with cells equal to 'Unspecified' blanked first."""
     return publish_table(prepared_items(spark, data_dir, blank_unspecified=True), namespace, table)
+
+
+def load_wardrobe_csv(spark: SparkSession, csv_path: str, namespace: str = NAMESPACE,
+                      table: str = "items_from_csv") -> DataFrame:
+    """Load an exported wardrobe from CSV files, clean it and publish it as `namespace.table`.
+
+    `csv_path` is a file or a folder of files, each with a header line.
+    """
+    return publish_table(clean_wardrobe(read_wardrobe_csv(spark, csv_path)), namespace, table)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,9 +40,27 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used for intermediate results that a plan reads several times, so they
     are computed once and survive the loss of executors without replaying
-    their lineage. Each call writes a new folder of its own.
+    their lineage. Each call writes a new folder of its own, which `release` deletes.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/outfitry/materialized/{uuid.uuid4().hex}"
+    _materialized[spark.sparkContext.applicationId].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_materialized: dict[str, list[str]] = defaultdict(list)
+
+
+def release(spark: SparkSession) -> int:
+    """Delete the folders that `materialize` wrote in this application; returns how many.
+
+    Call it once the results of the jobs that ran are written: DataFrames that
+    still read these folders stop working.
+    """
+    paths = _materialized.pop(spark.sparkContext.applicationId, [])
+    jvm = spark.sparkContext._jvm
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return len(paths)

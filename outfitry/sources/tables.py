@@ -59,6 +59,10 @@ OUTFIT_PICKS_SCHEMA = T.StructType([
     T.StructField("occasion", T.StringType()), T.StructField("slot", T.StringType()),
     T.StructField("clothing_id", T.StringType()),
 ])
+MODEL_DECISIONS_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("step", T.LongType()),
+    T.StructField("tool", T.StringType()), T.StructField("arguments", T.StringType()),
+])
 
 SCHEMAS = {
     "garments": WARDROBE_SCHEMA,
@@ -71,6 +75,7 @@ SCHEMAS = {
     "completions": COMPLETIONS_SCHEMA,
     "eval_cases": EVAL_CASES_SCHEMA,
     "outfit_picks": OUTFIT_PICKS_SCHEMA,
+    "model_decisions": MODEL_DECISIONS_SCHEMA,
 }
 
 
@@ -83,15 +88,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_wardrobe_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_wardrobe_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read an exported wardrobe CSV: header row, quoted fields, every column text.
 
     Empty fields come back as null and other values byte for byte; mapping
     null tokens such as 'NA' is left to `prepare_wardrobe`, as for Parquet.
+    Values may hold line breaks, so each file is read by one task; without
+    `line_breaks`, Spark splits large files.
     """
     return (spark.read.schema(WARDROBE_SCHEMA)
             .option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("encoding", "UTF-8")
+            .option("multiLine", line_breaks).option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 

@@ -9,7 +9,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+# Python workers import the library too, whatever folder the tests start in.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, (ROOT, os.environ.get("PYTHONPATH"))))
 
 
 @pytest.fixture(scope="session")
@@ -25,8 +28,7 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     # Tests own their session, so they name a shared folder when none is set.
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", scratch + "/shared")
-        s.sparkContext.setCheckpointDir(scratch + "/shared/checkpoints")
+        s.sparkContext.setCheckpointDir(scratch + "/shared")
     yield s
     s.stop()
 
