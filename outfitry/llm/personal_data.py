@@ -159,10 +159,9 @@ def train_classifier(spans: DataFrame) -> DataFrame:
     labelled = spans.where(PROPOSED).join(F.broadcast(label_patterns(spans)), "votes")
     sums = (labelled.select("p", F.explode(F.concat("features", F.array(F.lit("")))).alias("feature"))
             .groupBy("feature").agg(F.sum("p").alias("yes"), F.sum(1 - F.col("p")).alias("no")))
-    everything = sums.where("feature = ''").select(F.col("yes").alias("all_yes"), F.col("no").alias("all_no"))
     odds = F.log((F.col("yes") + 1) / (F.col("no") + 1))
-    share = odds - F.log((F.col("all_yes") + 1) / (F.col("all_no") + 1))
-    return sums.join(F.broadcast(everything)).select("feature", F.when(F.col("feature") == "", odds).otherwise(share).alias("weight"))
+    overall = F.max(F.when(F.col("feature") == "", odds)).over(Window.partitionBy())
+    return sums.select("feature", F.when(F.col("feature") == "", odds).otherwise(odds - overall).alias("weight"))
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -29,7 +29,7 @@ END = ""  # the token after the last word
 DISCOUNT = 0.75
 ROUNDS = 3
 SMOOTHING = 0.01  # times that each piece counts as seen before training
-FREQUENT = 100_000  # words whose scores every task holds; a join finds the others
+FREQUENT = 1_000_000  # every task holds the scores of words above this part of all; there can be no more of them
 HELD_WORDS = 500_000  # different words that a task counts before it passes them on
 
 
@@ -110,8 +110,7 @@ def score_documents(docs: DataFrame, train: Column, model_path: str, id_col: str
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                        F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     words = materialize(count_words(rows.select("text", "train")))
-    n, v = words.agg(F.sum("c"), F.count_if(F.col("c") > 0)).first()
-    n, v = n or 0, v or 0
+    n, v, everything = (x or 0 for x in words.agg(F.sum("c"), F.count_if(F.col("c") > 0), F.sum("total")).first())
     lattice = spark.sparkContext.broadcast(
         learn_pieces(words.where("c > 0").where(F.col("word") != END), vocabulary_pieces(model_path)))
     spelled = DISCOUNT * v / n if n else 1.0  # the part of all tokens that is left to spelling
@@ -132,7 +131,7 @@ def score_documents(docs: DataFrame, train: Column, model_path: str, id_col: str
 
     base = F.log10((F.col("c") + 0.5) / F.lit(n + 0.5 * (v + 1)))
     scored = materialize(words.select("word", "c", "total", base.alias("base"), score("word", "c").alias("score")))
-    top = scored.orderBy(F.desc("total"), "word").limit(FREQUENT).toPandas()
+    top = scored.where(F.col("total") * FREQUENT > everything).toPandas()
     frequent = spark.sparkContext.broadcast(
         {w.encode(): x for w, *x in top[["word", "c", "base", "score"]].itertuples(index=False)})
     names = ["row", "id", "word", "n", "tokens", "known", "base_sum", "score_sum"]
