@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfitry.llm.text import WORDS, read_documents
+from outfitry.session import materialize
 
 WINDOW = 13
 SHARD_ROWS = 100_000  # excerpts for which one automaton is compiled
 COMMON = 20_000  # anchors of more excerpts are not searched in one shard but spread by window
-MOST_COMMON = 1_000_000  # at most so many of them, so the list of them stays bounded
+MOST_COMMON = 1_000_000  # and only those above this part of them, so their list stays bounded
 
 
 class Windows:
@@ -77,18 +78,20 @@ def among(anchors: np.ndarray, common: np.ndarray) -> np.ndarray:
 def common_anchors(docs: DataFrame) -> np.ndarray:
     """Sorted anchors that very many excerpts share.
 
-    Counts an anchor where it occurs in several documents of a batch, so rare
-    ones are never shuffled. An anchor that is missed occurs about once a batch.
+    Counts an anchor where a batch has several excerpts of it, so rare ones are
+    never shuffled. An anchor that is missed occurs about once a batch.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(Windows(t).anchor) for t in batch["text"]]
+            found = [Windows(t).anchor for t in batch["text"]]
             if found:
                 anchor, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pd.DataFrame({"anchor": anchor[n > 1], "n": n[n > 1]})
 
     counts = docs.select("text").mapInPandas(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.col("n") >= COMMON).orderBy(F.desc("n"), "anchor").limit(MOST_COMMON).select("anchor")
+    counts = materialize(counts.where(F.col("n") >= COMMON))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    rows = counts.where(F.col("n") * MOST_COMMON >= total).select("anchor")
     return np.sort(rows.toPandas()["anchor"].to_numpy(dtype=np.int64))
 
 
