@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, as written to
 Parquet, and returns those that go on. The last one adds where each document
-is stored.
+is stored. Documents are told apart by `doc_id`: rows with the same id stay or go
+together, and rows without one do not pass the near-duplicate stage.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that the sources meet their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.expr("sequence(1, copies)")))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    return docs.join(copies, "doc_id").withColumn("_copies", F.explode(F.expr("sequence(1, _copies)"))).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

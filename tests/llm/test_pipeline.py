@@ -27,3 +27,16 @@ def test_no_documents(spark, scratch_dir):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+
+
+def test_rows_with_one_id_and_without_any(spark, scratch_dir):
+    text = prose(80, 1)
+    rows = [(1, text, "aa", "s", 1), (1, text, "aa", "s", 1), (None, prose(80, 2), "aa", None, None), (2, prose(80, 3), None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, None)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    assert sorted(r["doc_id"] for r in stages["near_duplicates"](spark, docs, scratch_dir).collect()) == [1, 1, 2]
+    assert stages["decontamination"](spark, docs, scratch_dir).count() == 4
+    mixed = [r["doc_id"] for r in stages["mixing"](spark, docs, scratch_dir).collect()]
+    assert mixed.count(1) in (0, 2, 4, 6)
+    assert stages["sharding"](spark, docs, scratch_dir).count() == 4
