@@ -1,10 +1,10 @@
 """Scoring documents by the probability that a language model gives their text.
 
-The model reads a text as words and an end. A word seen in training has the
-probability of its count, less a discount. What the discounts free goes to the
-spelling of words: a unigram model over the pieces of an existing subword
-vocabulary, which sums over all ways to cut a word into pieces. The weights of
-the pieces are learned from the training words by expectation maximisation.
+The model draws a text piece by piece from an existing subword vocabulary,
+until it draws the end. The probability of a text is the sum over all ways to
+cut it into pieces. No piece reaches across words, so this is the product of
+the sums of its words. The weights of the pieces and of the end are learned
+from the training documents by expectation maximisation.
 """
 
 from __future__ import annotations
@@ -26,8 +26,7 @@ from outfitry.llm.text import read_documents
 from outfitry.session import materialize
 
 END = ""  # the token after the last word
-DISCOUNT = 0.75
-ROUNDS = 3
+ROUNDS = 5  # later rounds change the probability of a text by less than 0.1 % of its logarithm
 SMOOTHING = 0.01  # times that each piece counts as seen before training
 FREQUENT = 1_000_000  # every task holds the scores of words above this part of all; there can be no more of them
 HELD_WORDS = 500_000  # different words that a task counts before it passes them on
@@ -68,31 +67,35 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("c").alias("c"), F.sum("total").alias("total")))
 
 
-def learn_pieces(words: DataFrame, pieces: list[str]) -> PieceLattice:
-    """A lattice whose weights make the different training words most likely.
+def learn_pieces(words: DataFrame, pieces: list[str], ends: int) -> tuple[PieceLattice, float]:
+    """A lattice whose weights make the training documents most likely, and the log probability of the end.
 
-    Starts from the order of the vocabulary. Each round adds up expected counts
-    of the pieces, so only as many numbers as there are pieces reach the driver.
+    `words` has each different word and how often it occurs (c), `ends` is the
+    number of documents. Starts from the order of the vocabulary. Each round
+    adds up expected counts of the pieces, so only as many numbers as there are
+    pieces reach the driver.
     """
     spark, size = words.sparkSession, len(pieces) + 256
     counts = 1 / (np.arange(size) + 10.0)
+    lattice = PieceLattice(pieces, np.log(counts / counts.sum()))
     for _ in range(ROUNDS):
-        lattice = PieceLattice(pieces, np.log(counts / counts.sum()))
         shared = spark.sparkContext.broadcast(lattice)
 
         def expect(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             sums = np.zeros(size)
             for batch in batches:
-                sums += shared.value.expected_counts(batch["word"].tolist(), np.ones(len(batch)))
+                sums += shared.value.expected_counts(batch["word"].tolist(), batch["c"].to_numpy(dtype=float))
             used = np.flatnonzero(sums)
             if len(used):
                 yield pd.DataFrame({"piece": used, "n": sums[used]})
 
-        found = (words.select("word").mapInPandas(expect, "piece int, n double")
+        found = (words.select("word", "c").mapInPandas(expect, "piece int, n double")
                  .groupBy("piece").agg(F.sum("n").alias("n")).toPandas())
         counts = np.full(size, SMOOTHING)
         counts[found["piece"]] += found["n"]
-    return PieceLattice(pieces, np.log(counts / counts.sum()))
+        total = counts.sum() + ends + SMOOTHING
+        lattice = PieceLattice(pieces, np.log(counts / total))
+    return lattice, math.log((ends + SMOOTHING) / total)
 
 
 def score_documents(docs: DataFrame, train: Column, model_path: str, id_col: str = "doc_id",
@@ -103,34 +106,25 @@ def score_documents(docs: DataFrame, train: Column, model_path: str, id_col: str
     in training), train_tokens, base_score (word counts with half a count
     added, all unseen words alike) and score (the model's), both logarithms to
     base 10. A null or empty text is just an end. Where `train` is null the
-    document is not learned from. Without any training documents only the
-    spelling decides. Other columns are ignored; an empty table gives no rows.
+    document is not learned from. Without any training documents all pieces
+    are equally likely. Other columns are ignored; an empty table gives no rows.
     """
     spark = docs.sparkSession
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                        F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     words = materialize(count_words(rows.select("text", "train")))
-    n, v, everything = (x or 0 for x in words.agg(F.sum("c"), F.count_if(F.col("c") > 0), F.sum("total")).first())
-    lattice = spark.sparkContext.broadcast(
-        learn_pieces(words.where("c > 0").where(F.col("word") != END), vocabulary_pieces(model_path)))
-    spelled = DISCOUNT * v / n if n else 1.0  # the part of all tokens that is left to spelling
+    n, v, everything, ends = (x or 0 for x in words.agg(
+        F.sum("c"), F.count_if(F.col("c") > 0), F.sum("total"), F.sum(F.when(F.col("word") == END, F.col("c")))).first())
+    lattice, end = learn_pieces(words.where("c > 0").where(F.col("word") != END), vocabulary_pieces(model_path), ends)
+    shared = spark.sparkContext.broadcast(lattice)
 
     @F.pandas_udf("double")
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for word, c in batches:
-            p = np.exp(lattice.value.log_probabilities(word.tolist())) * spelled
-            p = np.where(word == END, 0.0, p) + np.maximum(c - DISCOUNT, 0) / max(1, n)
-            with np.errstate(divide="ignore"):
-                logs = np.log10(p)
-            # A very long word can be less likely than the smallest number.
-            tiny = np.flatnonzero(~np.isfinite(logs))
-            if len(tiny):
-                spell = lattice.value.log_probabilities([word.iloc[i] for i in tiny]) / math.log(10)
-                logs[tiny] = np.where(word.iloc[tiny] == END, 0.0, spell + math.log10(spelled))
-            yield pd.Series(logs)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for word in batches:
+            yield pd.Series(np.where(word == END, end, shared.value.log_probabilities(word.tolist())) / math.log(10))
 
     base = F.log10((F.col("c") + 0.5) / F.lit(n + 0.5 * (v + 1)))
-    scored = materialize(words.select("word", "c", "total", base.alias("base"), score("word", "c").alias("score")))
+    scored = materialize(words.select("word", "c", "total", base.alias("base"), score("word").alias("score")))
     top = scored.where(F.col("total") * FREQUENT > everything).toPandas()
     frequent = spark.sparkContext.broadcast(
         {w.encode(): x for w, *x in top[["word", "c", "base", "score"]].itertuples(index=False)})

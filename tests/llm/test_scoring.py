@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from outfitry.llm.piece_lattice import SPACE, PieceLattice
-from outfitry.llm.scoring import score_documents
+from outfitry.llm.scoring import learn_pieces, score_documents, vocabulary_pieces
 from tests.llm.tables import ODD_TEXTS, documents, prose
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -51,6 +51,26 @@ def test_scores(spark):
     assert rows[-2]["score"] > rows[-1]["score"] + 100
 
 
+def test_score_is_the_sum_over_all_cuts_of_every_word(spark):
+    texts = ["banana band banana", "banana", "band and", None, "banana unseen"]
+    docs = documents(spark, texts)
+    counts = Counter(w for t in texts[:4] for w in (t or "").split())
+    words = spark.createDataFrame(list(counts.items()), "word string, c long")
+    lattice, end = learn_pieces(words, vocabulary_pieces(MODEL), 4)
+    assert math.isclose(np.exp(lattice.log_p).sum() + math.exp(end), 1)
+    rows = score_documents(docs, F.col("doc_id") < 4, MODEL).orderBy("doc_id").collect()
+    for r, text in zip(rows, texts, strict=True):
+        want = lattice.log_probabilities((text or "").split()).sum() + end
+        assert math.isclose(r["score"], want / math.log(10), rel_tol=1e-9)
+
+
+def test_pieces_are_learned_from_how_often_words_occur(spark):
+    words = spark.createDataFrame([("banana", 1000), ("window", 1)], "word string, c long")
+    lattice, _ = learn_pieces(words, vocabulary_pieces(MODEL), 1)
+    often, once = lattice.log_probabilities(["banana", "window"])
+    assert often > once + math.log(100)
+
+
 def test_no_training_and_no_rows(spark):
     rows = score_documents(documents(spark, ["a b", None]), F.lit(None).cast("boolean"), MODEL).orderBy("doc_id").collect()
     assert [r["train_tokens"] for r in rows] == [0, 0] and all(math.isfinite(r["score"]) for r in rows)
