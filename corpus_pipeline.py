@@ -23,8 +23,13 @@ from outfitry.session import shared_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without any recognisable language: no text, or no letters."""
-    model = learn_languages(docs.where(fold("doc_id", 3) != 1))
+    """Drops documents without any recognisable language: no text, or no letters.
+
+    Without labelled documents to learn languages from, letters alone decide.
+    """
+    model = learn_languages(docs.where(fold("doc_id", 3) != 1).where(F.col("lang") != UNKNOWN))
+    if not model:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return with_language(docs, model, into="_language").where(F.col("_language.lang") != UNKNOWN).select(docs.columns)
 
 

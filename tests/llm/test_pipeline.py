@@ -23,6 +23,14 @@ def test_stages(spark, scratch_dir):
     assert {r["doc_id"] for r in result.collect()} <= set(range(60))
 
 
+def test_unlabelled_documents_stay(spark, scratch_dir):
+    texts = [prose(50, 1), "日本語", "12 34", "", None]
+    for lang in (None, "und"):
+        docs = spark.createDataFrame([(i, t, lang) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+        kept = corpus_pipeline.keep_known_languages(spark, docs, scratch_dir).collect()
+        assert sorted(r["doc_id"] for r in kept) == [0, 1]
+
+
 def test_no_documents(spark, scratch_dir):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
