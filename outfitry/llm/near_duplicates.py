@@ -125,7 +125,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     `component_id` is the smallest id among all documents that a chain of
     near fingerprints reaches, the document itself included. Null and empty
     texts have fingerprint 0 and link like any other. A repeated row appears as
-    often as it does in `docs`; rows without an id take part but name no group.
+    often as it does in `docs`; rows without an id take part but name no group,
+    so `component_id` is null only where no document of the group has an id.
     Other columns are ignored; an empty table gives no rows.
     """
     @F.pandas_udf("long")
@@ -136,12 +137,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     printed = materialize(docs.select(F.col(id_col).alias("id"), prints_of(F.col(text_col)).alias("print")))
     # Exact copies share a fingerprint, so only one row of each goes on.
     firsts = printed.groupBy("print").agg(F.min("id").alias("first"))
+    # Nodes sort by id, those without one last, so the smallest of a component has its smallest id.
+    firsts = firsts.select("print", F.struct(F.col("first").isNull().alias("unnamed"), "first", "print").alias("own"))
     links = near_links(firsts.select("print"), max_bits)
-    a, b = firsts.toDF("a", "first_a"), firsts.toDF("b", "first_b")
-    edges = links.join(a, "a").join(b, "b").select("first_a", "first_b")
-    groups = connected_components(edges)
-    named = (firsts.join(groups, F.col("first") == F.col("node"), "left")
-             .select("print", F.coalesce("component", "first").alias("component_id")))
+    a, b = firsts.toDF("a", "own_a"), firsts.toDF("b", "own_b")
+    edges = links.join(a, "a").join(b, "b").select("own_a", "own_b")
+    groups = connected_components(edges).select(F.col("node.print").alias("print"), "component")
+    named = (firsts.join(groups, "print", "left")
+             .select("print", F.coalesce("component", "own")["first"].alias("component_id")))
     return printed.join(named, "print").select(
         F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")
 

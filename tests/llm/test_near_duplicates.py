@@ -62,6 +62,17 @@ def test_components(spark):
     assert {r["node"]: r["component"] for r in rows} == {n: want[n] for n in nodes} and len(rows) == len(nodes)
 
 
+def test_rows_without_id_join_groups(spark):
+    words = prose(300, 12)
+    texts = [words + " " + prose(n, 13) for n in range(1, 40)]
+    differ = lambda x, y: ((fingerprint(x) ^ fingerprint(y)) & (1 << 64) - 1).bit_count()
+    ends, middle = next(((x, z), y) for x, z in combinations(texts, 2) if differ(x, z) > 3
+                        for y in texts if differ(x, y) <= 3 and differ(y, z) <= 3)
+    rows = [(5, ends[0]), (None, middle), (3, ends[1]), (None, prose(300, 14))]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0), (0, 3), (3, 3), (5, 3)]
+
+
 def test_groups_and_odd_rows(spark):
     text = prose(400, 9)
     texts = [*ODD_TEXTS, text, text.replace("a", "A"), text + " end", prose(400, 10)]
