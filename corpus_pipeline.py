@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the one before it kept, as written to
 Parquet, and returns those that go on. The last one adds where each document
-is stored. Documents are told apart by `doc_id`: rows with the same id stay or go
-together, and rows without one do not pass the near-duplicate stage.
+is stored. Rows need no `doc_id`. Of exact copies one stays, whatever their ids;
+mixing takes different texts with the same id equally often.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from outfitry.llm.mixing import mix_sources
 from outfitry.llm.near_duplicates import near_duplicate_groups
 from outfitry.llm.sharding import assign_shards
 from outfitry.llm.text import read_documents
-from outfitry.session import shared_dir
+from outfitry.session import materialize, shared_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,10 +34,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one row of each group of near duplicates: one with the smallest id, if any has an id."""
+    # Written once, as row numbers can differ when they are computed again.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicate_groups(rows.select(key.alias("_key"), "text"), id_col="_key")
+    firsts = groups.where("_key = component_id").select("_key._row")
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,8 +51,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that the sources meet their target weights."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copies", F.explode(F.expr("sequence(1, _copies)"))).select(docs.columns)
+    # Rows without an id are told apart by their text.
+    rows = docs.withColumn("_id", F.coalesce("doc_id", F.xxhash64("text")))
+    copies = mix_sources(rows, id_col="_id").groupBy("_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    return rows.join(copies, "_id").withColumn("_copies", F.explode(F.expr("sequence(1, _copies)"))).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -43,7 +43,11 @@ def test_rows_with_one_id_and_without_any(spark, scratch_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     spark.createDataFrame([(1, None)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     stages = dict(corpus_pipeline.STAGES)
-    assert sorted(r["doc_id"] for r in stages["near_duplicates"](spark, docs, scratch_dir).collect()) == [1, 1, 2]
+    assert sorted(r["doc_id"] or 0 for r in stages["near_duplicates"](spark, docs, scratch_dir).collect()) == [0, 1, 2]
+    unnamed = spark.createDataFrame([(None, prose(80, i % 4), "aa", "s", 1) for i in range(8)], docs.schema)
+    kept = spark.createDataFrame(stages["near_duplicates"](spark, unnamed, scratch_dir).collect(), docs.schema)
+    assert sorted(r["text"] for r in kept.collect()) == sorted(prose(80, i) for i in range(4))
+    assert stages["mixing"](spark, kept, scratch_dir).count() == 4
     assert stages["decontamination"](spark, docs, scratch_dir).count() == 4
     mixed = [r["doc_id"] for r in stages["mixing"](spark, docs, scratch_dir).collect()]
     assert mixed.count(1) in (0, 2, 4, 6)
