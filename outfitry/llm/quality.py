@@ -18,16 +18,21 @@ from pyspark.sql import functions as F
 
 from outfitry.llm.text import WORDS, read_documents
 
-# Bytes from which a pair of limits holds: the lowest and the highest usual
-# ratio of compressed to plain bytes.
+# Bytes from which limits hold: the lowest and the highest usual ratio of
+# compressed to plain bytes, and the highest for text of mostly one-byte
+# characters. That one lies below what Base64 reaches, which is 0.75 and the frame;
+# scripts with longer characters, such as Chinese, come close to it in short texts.
+# Under 256 bytes prose and encoded data compress alike.
 RATIO_LIMITS = (
-    (0, 0.30, 9.99),
-    (256, 0.30, 1.05),
-    (512, 0.28, 0.90),
-    (1_024, 0.26, 0.80),
-    (4_096, 0.24, 0.74),
-    (16_384, 0.20, 0.72),
+    (0, 0.30, 9.99, 9.99),
+    (256, 0.30, 1.05, 0.85),
+    (384, 0.30, 1.05, 0.81),
+    (512, 0.28, 0.90, 0.76),
+    (1_024, 0.26, 0.80, 0.73),
+    (4_096, 0.24, 0.74, 0.73),
+    (16_384, 0.20, 0.72, 0.72),
 )
+ONE_BYTE = 1.25  # bytes a character up to which most characters take one
 CHUNK_BYTES = 4_096
 BAD_CHUNK_SHARE = 0.25  # a document with more chunks out of the limits is rejected
 LEVEL = 3
@@ -37,9 +42,10 @@ MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
 SYMBOLS = str.maketrans("", "", "#*$%&|<>")
 
 
-def in_limits(n_bytes: int, ratio: float) -> bool:
-    low, high = next((lo, hi) for least, lo, hi in reversed(RATIO_LIMITS) if n_bytes >= least)
-    return low <= ratio <= high
+def in_limits(data: bytes, ratio: float) -> bool:
+    low, high, high_one_byte = next(limits for least, *limits in reversed(RATIO_LIMITS) if len(data) >= least)
+    one_byte = len(data) <= ONE_BYTE * len(data.decode(errors="ignore"))
+    return low <= ratio <= (high_one_byte if one_byte else high)
 
 
 def repeated_words(words: list[str]) -> int:
@@ -71,11 +77,11 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     starts = range(0, max(1, len(data) - CHUNK_BYTES // 2), CHUNK_BYTES)
     chunks = [data[i:i + CHUNK_BYTES] if i != starts[-1] else data[i:] for i in starts]
     if len(chunks) > 1:
-        bad = sum(not in_limits(len(c), len(compressor.compress(c)) / len(c)) for c in chunks) / len(chunks)
+        bad = sum(not in_limits(c, len(compressor.compress(c)) / len(c)) for c in chunks) / len(chunks)
     else:
         bad = 0.0
     return (len(words), sum(map(len, words)), len(text) - len(text.translate(SYMBOLS)), repeated_lines(text),
-            repeated_words(words), ratio, bad, in_limits(len(data), ratio) and bad <= BAD_CHUNK_SHARE)
+            repeated_words(words), ratio, bad, in_limits(data, ratio) and bad <= BAD_CHUNK_SHARE)
 
 
 def with_quality(docs: DataFrame, text_col: str = "text", into: str = "quality") -> DataFrame:
