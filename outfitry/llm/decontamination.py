@@ -5,6 +5,8 @@ passage of every document is a query. Block-max WAND retrieves all items above
 the threshold: it keeps the posting lists sorted by item and skips items, and
 whole blocks of them, whose best possible score is too low. What it retrieves
 counts only if both the question and the answer of the item occur in the passage.
+Short items are too easily met in part, so they count only where all their words
+follow each other.
 """
 
 from __future__ import annotations
@@ -22,18 +24,32 @@ from pyspark.sql import functions as F
 
 from outfitry.llm.text import read_documents
 
-TOKEN = re.compile(r"\w+")
-SENTENCE_END = re.compile(r"(?<=[.?!\n])\s+")
+# Letters, marks and digits of scripts that put no spaces between words: Thai, Lao,
+# Tibetan, Burmese, Khmer, Japanese and Chinese. Each is a word of its own.
+UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e50-\u0e59\u0e81-\u0edf\u0f20-\u0f33\u0f40-\u0fbc\u1000-\u1049\u1050-\u109f"
+            "\u1780-\u17d3\u17e0-\u17e9\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3105-\u312f"
+            "\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+CHARACTER = re.compile(f"[{UNSPACED}]")
+WORD = re.compile(r"\w+")
+WORD_OR_CHARACTER = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
+SENTENCE_END = re.compile(r"(?<=[.?!\n])\s+|(?<=[。？！｡])\s*")
 K1, B = 1.2, 0.75
 BLOCK = 64  # postings that share one bound
 THRESHOLD = 0.5  # part of an item's own score that a passage must reach
 OVERLAP = 0.5  # part of the question's and of the answer's word pairs that it must hold
-MIN_WORDS = 5  # shorter items occur in ordinary text
+MIN_WORDS = 5  # parts of shorter items occur in ordinary text
+CHARACTERS_A_WORD = 3  # about so many make a word in scripts without spaces
 INDEX_BYTES = 1 << 24  # benchmark text in one index; a larger benchmark takes several
 
 
 def tokens(text: str) -> list[str]:
-    return TOKEN.findall(text.lower())
+    text = text.lower()
+    return (WORD if text.isascii() or not CHARACTER.search(text) else WORD_OR_CHARACTER).findall(text)
+
+
+def is_short(words: list[str]) -> bool:
+    characters = sum(CHARACTER.match(w) is not None for w in words)
+    return len(words) - characters + characters / CHARACTERS_A_WORD < MIN_WORDS
 
 
 def pairs(words: list[str]) -> set[tuple[str, ...]]:
@@ -85,7 +101,15 @@ class ItemIndex:
     """BM25 index of benchmark items; an item's own text scores 1."""
 
     def __init__(self, items: list[tuple[object, str]]):
-        self.items = [(i, text, w) for i, text in items if len(w := tokens(text)) >= MIN_WORDS]
+        split = [(i, text, tokens(text)) for i, text in items]
+        self.items = [x for x in split if not is_short(x[2])]
+        # Ids of the short items by their words, and the lengths of those that start with a pair of words.
+        self.short: dict[tuple[str, ...], list] = defaultdict(list)
+        self.starts: dict[tuple[str, ...], set[int]] = defaultdict(set)
+        for i, text, w in split:
+            if is_short(w) and all(question_and_answer(text)):
+                self.short[tuple(w)].append(i)
+                self.starts[tuple(w[:2])].add(len(w))
         self.longest = max((len(w) for *_, w in self.items), default=0)
         counts = [Counter(zip(w, w[1:])) for *_, w in self.items]
         mean = sum(c.total() for c in counts) / max(1, len(counts))
@@ -152,13 +176,24 @@ class ItemIndex:
             live = [c for c in ahead if c.seek(target)] + live[last + 1:]
         return found
 
+    def short_leaks(self, words: list[str]) -> list[tuple]:
+        """The short items whose words all follow each other in a text."""
+        if not self.short:
+            return []
+        held = {w for at, start in enumerate(zip(words, words[1:])) if start in self.starts
+                for n in self.starts[start] if (w := tuple(words[at:at + n])) in self.short}
+        return [(i, 1.0, 1.0, 1.0) for w in sorted(held) for i in self.short[w]]
+
     def leaks(self, text: str | None, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> list[tuple]:
         """(item id, score, question overlap, answer overlap) of each item found in a text."""
-        if not text or not self.items:
+        if not text or not (self.items or self.short):
             return []
         words = tokens(text)
         if len(words) < 2:
             return []
+        short = self.short_leaks(words)
+        if not self.items:
+            return short
         # Passages overlap so that each item fits into one as a whole.
         found = self.terms(words)
         sums = np.concatenate(([0.0], np.cumsum(self.bounds[found])))
@@ -175,7 +210,7 @@ class ItemIndex:
                 parts = [len(p & held) / len(p) if p else 1.0 for p in self.parts[item]]
                 if min(parts) >= overlap and score > best.get(item, (None, 0.0))[1]:
                     best[item] = (self.items[item][0], score, *parts)
-        return [best[k] for k in sorted(best)]
+        return [best[k] for k in sorted(best)] + short
 
 
 def _leaks_in(items, kind: str):
@@ -196,9 +231,11 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", in
     """`docs` with an array `into` of the benchmark items that each text holds.
 
     Entries are structs of item_id, score, question and answer (overlaps).
-    Null and empty texts hold none. Items without text or of fewer than 5
-    words are not searched; items with equal texts are all reported. Repeated rows
-    agree, empty tables are no error, and an input column named `into` is replaced.
+    Null and empty texts hold none. Items of fewer than 5 words are found where
+    a text holds them word for word. Items without text, and one or two words that
+    are no question with an answer, are not searched; items with equal texts are all
+    reported. Repeated rows agree, empty tables are no error, and an input column
+    named `into` is replaced.
     The benchmark is indexed in parts of bounded size, each with its own
     term statistics; every document is searched for all parts.
     """

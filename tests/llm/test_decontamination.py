@@ -41,6 +41,19 @@ def test_finds_items_wherever_they_stand(spark):
     assert with_leaks(documents(spark, texts), benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["Who wrote Hamlet? Shakespeare.", "水的化学式是什么？水分子由氢和氧组成，化学式是H2O。", "日本の首都は？東京。",
+             "เมืองหลวงของไทยคืออะไร กรุงเทพ", "Hamlet", "Red? Blue."]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [prose(40, 1) + " who wrote HAMLET? shakespeare! " + prose(40, 2), "今天的课。" + items[1] + "下课了。",
+             "問題：" + items[2] + "次の問題", "ถาม " + items[3] + " ครับ", "Shakespeare wrote Hamlet. Who else?",
+             "東京は日本の首都です。", "Red, blue"]
+    rows = with_leaks(documents(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [[x["item_id"] for x in r["leaks"]] for r in rows] == [[0], [1], [2], [3], [], [], [5]]
+    rows = with_leaks(documents(spark, texts), benchmark.where("item_id = 0")).orderBy("doc_id").collect()
+    assert [len(r["leaks"]) for r in rows] == [1, 0, 0, 0, 0, 0, 0]
+
+
 def test_parts_of_a_large_benchmark(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "INDEX_BYTES", 400)
     items = [prose(20, i) for i in range(30)]
