@@ -16,13 +16,16 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfitry.llm.text import read_documents
+from outfitry.session import materialize
 
 # Letters, marks and digits of scripts that put no spaces between words: Thai, Lao,
 # Tibetan, Burmese, Khmer, Japanese and Chinese. Each is a word of its own.
@@ -70,6 +73,19 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return words[:cut], words[cut:]
 
 
+class Statistics(NamedTuple):
+    """What the scores of an item take from the other items of the benchmark."""
+
+    n_items: int
+    n_pairs: int
+    longest: int  # words of the longest item
+    shared: pa.Table  # word pairs `a`, `b` of more than one item, and the number `n` of those
+
+    def spread(self) -> dict[tuple[str, str], int]:
+        a, b, n = (self.shared[c].to_pylist() for c in ("a", "b", "n"))
+        return dict(zip(zip(a, b), n))
+
+
 class Cursor:
     """A place in the posting list of one term."""
 
@@ -98,9 +114,12 @@ class Cursor:
 
 
 class ItemIndex:
-    """BM25 index of benchmark items; an item's own text scores 1."""
+    """BM25 index of benchmark items; an item's own text scores 1.
 
-    def __init__(self, items: list[tuple[object, str]]):
+    If `items` are only a part of the benchmark, `whole` describes all of it.
+    """
+
+    def __init__(self, items: list[tuple[object, str]], whole: Statistics | None = None):
         split = [(i, text, tokens(text)) for i, text in items]
         self.items = [x for x in split if not is_short(x[2])]
         # Ids of the short items by their words, and the lengths of those that start with a pair of words.
@@ -110,14 +129,18 @@ class ItemIndex:
             if is_short(w) and all(question_and_answer(text)):
                 self.short[tuple(w)].append(i)
                 self.starts[tuple(w[:2])].add(len(w))
-        self.longest = max((len(w) for *_, w in self.items), default=0)
         counts = [Counter(zip(w, w[1:])) for *_, w in self.items]
-        mean = sum(c.total() for c in counts) / max(1, len(counts))
-        spread = Counter(t for c in counts for t in c)
+        if whole:
+            n_items, n_pairs, self.longest, spread = whole.n_items, whole.n_pairs, whole.longest, whole.spread()
+        else:
+            n_items, n_pairs = len(counts), sum(c.total() for c in counts)
+            self.longest = max((len(w) for *_, w in self.items), default=0)
+            spread = Counter(t for c in counts for t in c)
+        mean = n_pairs / max(1, n_items)
         postings = defaultdict(lambda: ([], []))
         for k, c in enumerate(counts):
             norm = K1 * (1 - B + B * c.total() / mean)
-            weights = {t: math.log1p((len(counts) - spread[t] + 0.5) / (spread[t] + 0.5)) * n * (K1 + 1) / (n + norm)
+            weights = {t: math.log1p((n_items - (m := spread.get(t, 1)) + 0.5) / (m + 0.5)) * n * (K1 + 1) / (n + norm)
                        for t, n in c.items()}
             own = sum(weights.values())
             for t, w in weights.items():
@@ -213,13 +236,35 @@ class ItemIndex:
         return [best[k] for k in sorted(best)] + short
 
 
-def _leaks_in(items, kind: str):
+def _statistics(items: DataFrame, n_parts: int) -> list[Statistics]:
+    """Statistics of the whole benchmark for each part, with the shared word pairs that occur there.
+
+    `items` have a `text` and their `part`.
+    """
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(part, w) for part, text in zip(batch["part"], batch["text"]) if not is_short(w := tokens(text))]
+            if rows:
+                yield pd.DataFrame({"part": [p for p, _ in rows], "n_words": [len(w) for _, w in rows],
+                                    "pairs": [[{"a": a, "b": b} for a, b in pairs(w)] for _, w in rows]})
+
+    words = materialize(items.select("part", "text").mapInPandas(
+        split, "part long, n_words long, pairs array<struct<a: string, b: string>>"))
+    n_items, n_words, longest = words.agg(F.count("*"), F.sum("n_words"), F.max("n_words")).first()
+    shared = materialize(words.select("part", F.explode("pairs").alias("pair")).groupBy("pair")
+                         .agg(F.count("*").alias("n"), F.collect_set("part").alias("parts")).where("n > 1")
+                         .select("pair.a", "pair.b", "n", F.explode("parts").alias("part")))
+    return [Statistics(n_items, (n_words or 0) - n_items, longest or 0,
+                       shared.where(F.col("part") == part).select("a", "b", "n").toArrow()) for part in range(n_parts)]
+
+
+def _leaks_in(part, kind: str):
     """A function from texts to the items of one broadcast part of the benchmark that they hold."""
     names = ("item_id", "score", "question", "answer")
 
     @F.pandas_udf(kind)
     def leaks(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = ItemIndex(items.value)
+        index = ItemIndex(*part.value)
         for batch in texts:
             yield pd.Series([[dict(zip(names, x)) for x in index.leaks(t)] for t in batch], dtype="object")
 
@@ -236,18 +281,19 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", in
     are no question with an answer, are not searched; items with equal texts are all
     reported. Repeated rows agree, empty tables are no error, and an input column
     named `into` is replaced.
-    The benchmark is indexed in parts of bounded size, each with its own
-    term statistics; every document is searched for all parts.
+    The benchmark is indexed in parts of bounded size, which share the term
+    statistics of the whole; every document is searched for all parts.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = max(1, math.ceil(size / INDEX_BYTES))
     kind = f"array<struct<item_id: {items.schema['id'].dataType.simpleString()}, score: double, question: double, answer: double>>"
+    items = items.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(n_parts)))
     found = []
-    for part in range(n_parts):
-        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_parts)) == part)
-        index = spark.sparkContext.broadcast(sorted(map(tuple, own.collect()), key=lambda x: (x[1], str(x[0]))))
+    for part, whole in enumerate(_statistics(items, n_parts) if n_parts > 1 else [None]):
+        own = items.where(F.col("part") == part).select("id", "text").collect()
+        index = spark.sparkContext.broadcast((sorted(map(tuple, own), key=lambda x: (x[1], str(x[0]))), whole))
         found.append(_leaks_in(index, kind)(F.col(text_col)))
     return docs.withColumn(into, F.concat(*found))
 

@@ -60,3 +60,24 @@ def test_parts_of_a_large_benchmark(spark, monkeypatch):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     rows = with_leaks(documents(spark, items), benchmark).collect()
     assert all([x["item_id"] for x in r["leaks"]] == [r["doc_id"]] for r in rows)
+
+
+def test_parts_score_like_one_index(spark, monkeypatch):
+    items = [prose(10 + 3 * i, i % 7) + " " + prose(12, 100 + i) for i in range(30)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [prose(30, 200 + i) + " " + " ".join(t.split()[i % 9:-(i % 5) - 1]) + " " + prose(90, 300 + i) for i, t in enumerate(items)]
+
+    def found():
+        rows = with_leaks(documents(spark, texts), benchmark).collect()
+        return {(r["doc_id"], x["item_id"], round(x["score"], 9), x["question"], x["answer"]) for r in rows for x in r["leaks"]}
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 1_500)
+    assert whole and found() == whole
+
+
+def test_parts_of_short_items_only(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 20)
+    benchmark = spark.createDataFrame([(0, "Red? Blue."), (1, "Who is it? Me."), (2, "Big? Very.")], "item_id long, text string")
+    rows = with_leaks(documents(spark, ["so red, blue", "x y"]), benchmark).orderBy("doc_id").collect()
+    assert [[x["item_id"] for x in r["leaks"]] for r in rows] == [[0], []]
