@@ -3,8 +3,8 @@
 A pattern splits a text into parts, and the bytes of each part are joined pair
 by pair: always the pair whose joined bytes have the lowest rank, the leftmost
 first. The symbols of a part form a linked list. Its pairs wait in one bucket
-for each rank, and a hierarchy of bitmaps tells the lowest rank with a bucket
-in a few steps. A pair that changed while it waited is skipped when its turn
+for each rank, and two levels of bitmaps tell the lowest rank with a bucket
+in two steps. A pair that changed while it waited is skipped when its turn
 comes. The time for a part therefore grows with its length, also where a whole
 page is one part.
 """
@@ -22,30 +22,34 @@ from heapq import heappop, heappush
 from itertools import chain
 
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfitry.llm.text import read_documents
 
-# How the vocabulary splits a text: contractions, words, numbers, symbols, white space.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How the vocabulary splits a text: words, contractions, numbers, symbols, white space.
+SPLIT = (" ?[{letter}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{number}]+| ?[^{space}{letter}{number}]+"
+         "|[{space}]+(?![^{space}])|[{space}]+")
+CLASSES = {"letter": r"\p{L}", "number": r"\p{N}", "space": r"\s"}
+FIRST_RARE = 0x10000  # characters from here on are looked up more slowly
 REMEMBERED_PARTS = 500_000
 REMEMBERED_LENGTH = 64  # longer parts are encoded each time
-BITS = 64  # of one bitmap word
-SYMBOL = "\N{REFERENCE MARK}"  # no letter, number or space
+BITS = 256  # of one bitmap
+BIT = [1 << i for i in range(BITS)]
 
 
 class RankQueue:
-    """Positions waiting by rank: the lowest rank comes first, within it the lowest position."""
+    """Positions waiting by rank: the lowest rank comes first, within it the lowest position.
+
+    Each bit of a lower bitmap stands for a rank whose bucket holds positions, and each
+    bit of the upper one for a lower bitmap that isn't empty. The first bits set lead to
+    the lowest rank.
+    """
 
     def __init__(self, n_ranks: int):
         self.buckets: dict[int, list[int]] = {}
-        self.levels: list[list[int]] = []  # a bit tells whether the word or bucket below holds anything
-        while not self.levels or n_ranks > 1:
-            n_ranks = -(-n_ranks // BITS)
-            self.levels.append([0] * n_ranks)
+        self.upper, self.lower = 0, [0] * (n_ranks // BITS + 1)
 
     def push(self, rank: int, position: int) -> None:
         bucket = self.buckets.get(rank)
@@ -53,100 +57,98 @@ class RankQueue:
             heappush(bucket, position)
             return
         self.buckets[rank] = [position]
-        for level in self.levels:
-            rank, bit = divmod(rank, BITS)
-            known, level[rank] = level[rank], level[rank] | 1 << bit
-            if known:
-                break
+        word = rank // BITS
+        self.lower[word] |= BIT[rank % BITS]
+        self.upper |= 1 << word
 
     def pop(self) -> tuple[int, int] | None:
         """The next (rank, position), or None when nothing waits."""
-        if not self.buckets:
+        upper = self.upper
+        if not upper:
             return None
-        rank = 0
-        for level in reversed(self.levels):
-            word = level[rank]
-            rank = rank * BITS + (word & -word).bit_length() - 1
+        word = (upper & -upper).bit_length() - 1
+        bits = self.lower[word]
+        first = bits & -bits
+        rank = word * BITS + first.bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            word = rank
-            for level in self.levels:
-                word, bit = divmod(word, BITS)
-                level[word] ^= 1 << bit
-                if level[word]:
-                    break
-        return rank, position
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        del self.buckets[rank]
+        self.lower[word] = bits ^ first
+        if bits == first:
+            self.upper = upper & (upper - 1)
+        return rank, bucket[0]
 
 
 class ByteEncoder(dict):
     """Token ids of text parts, worked out when first asked for.
 
-    `ranks` gives the rank of each joined byte string, which is also its id.
-    Characters of `newer` count as symbols when a text is split. The mapping
-    remembers up to `REMEMBERED_PARTS` short parts and then starts afresh,
-    which bounds its memory and changes no id.
+    `ranks` gives the rank of each joined byte string, which is also its id;
+    `patterns` split texts without and with rare characters. The mapping
+    remembers `REMEMBERED_PARTS` short parts and those that were used since it held
+    as many before, which bounds its memory and changes no id.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, newer: str = ""):
+    def __init__(self, ranks: dict[bytes, int], patterns: tuple[str, str]):
         super().__init__()
         self.ranks = ranks
-        self.split = regex.compile(pattern)
-        self.newer = re.compile(f"[{newer}]") if newer else None
+        self.common, self.all = map(re.compile, patterns)
+        self.rare = re.compile(f"[{chr(FIRST_RARE)}-{chr(sys.maxunicode)}]")
         self.queue = RankQueue(max(ranks.values()) + 1)
+        self.before: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str | None) -> array:
         """Ids of a whole text; none for null or empty text."""
         ids = array("i")
         if text:
-            ids.extend(chain.from_iterable(map(self.__getitem__, self._parts(text))))
+            split = self.common if text.isascii() or not self.rare.search(text) else self.all
+            ids.extend(chain.from_iterable(map(self.__getitem__, split.findall(text))))
         return ids
 
-    def _parts(self, text: str) -> list[str]:
-        if self.newer is None or text.isascii() or not self.newer.search(text):
-            return self.split.findall(text)
-        return [text[slice(*m.span())] for m in self.split.finditer(self.newer.sub(SYMBOL, text))]
-
     def __missing__(self, part: str) -> tuple[int, ...]:
-        known = part.encode()
-        ids = (self.ranks[known],) if known in self.ranks else tuple(self._join(known))
-        if len(part) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_PARTS:
-                self.clear()
-            self[part] = ids
+        ids = self.before.get(part)
+        if ids is None:
+            known = part.encode()
+            ids = (self.ranks[known],) if known in self.ranks else tuple(self._join(known))
+            if len(part) > REMEMBERED_LENGTH:
+                return ids
+        if len(self) >= REMEMBERED_PARTS:
+            self.before = dict(self)
+            self.clear()
+        self[part] = ids
         return ids
 
     def _join(self, part: bytes) -> Iterator[int]:
-        ranks, queue, n = self.ranks, self.queue, len(part)
+        rank_of, push, pop, n = self.ranks.get, self.queue.push, self.queue.pop, len(part)
         # A symbol is named by where it starts: where it ends, which one is before it,
         # and the rank of joining it to the next one.
-        end, before, waits = list(range(1, n + 1)), list(range(-1, n - 1)), [-1] * n
+        end, before, waits = list(range(1, n + 1)), list(range(-1, n - 1)), [None] * n
         for i in range(n - 1):
-            rank = ranks.get(part[i:i + 2])
+            rank = waits[i] = rank_of(part[i:i + 2])
             if rank is not None:
-                waits[i] = rank
-                queue.push(rank, i)
-        while (entry := queue.pop()) is not None:
+                push(rank, i)
+        while (entry := pop()) is not None:
             rank, i = entry
             if waits[i] != rank:
                 continue
             gone = end[i]
             after = end[i] = end[gone]
-            waits[gone] = -1
+            waits[gone] = None
             if after < n:
                 before[after] = i
-            for left in (before[i], i):
-                if left < 0:
-                    continue
-                right = end[left]
-                rank = ranks.get(part[left:end[right]], -1) if right < n else -1
-                waits[left] = rank
-                if rank >= 0:
-                    queue.push(rank, left)
+                rank = waits[i] = rank_of(part[i:end[after]])
+                if rank is not None:
+                    push(rank, i)
+            else:
+                waits[i] = None
+            left = before[i]
+            if left >= 0:
+                rank = waits[left] = rank_of(part[left:after])
+                if rank is not None:
+                    push(rank, left)
         i = 0
         while i < n:
-            yield ranks[part[i:end[i]]]
+            yield self.ranks[part[i:end[i]]]
             i = end[i]
 
 
@@ -157,27 +159,30 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache
-def newer_characters() -> str:
-    """Letters and numbers that the vocabulary's own library does not know yet, as ranges of a character class.
+def split_patterns() -> tuple[str, str]:
+    """`SPLIT` for texts without and with rare characters.
 
-    `regex` follows a later Unicode version, in which more characters are letters or numbers.
+    Which characters are letters, numbers and white space is asked of the
+    vocabulary's own library, as Unicode versions differ in it.
     """
     single_bytes = {bytes([i]): i for i in range(256)}
-    ranges: list[list[int]] = []
-    for kind in (r"\p{L}", r"\p{N}"):
-        library = tiktoken.Encoding("class", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
-        here = regex.compile(kind)
-        for code in range(128, sys.maxunicode + 1):
-            if not 0xD800 <= code < 0xE000 and here.match(chr(code)) and not library.encode_ordinary(chr(code)):
+    common, every = {}, {}
+    for name, kind in CLASSES.items():
+        library = tiktoken.Encoding(name, pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        ranges: list[list[int]] = []
+        for code in range(sys.maxunicode + 1):
+            if not 0xD800 <= code < 0xE000 and library.encode_ordinary(chr(code)):
                 if ranges and ranges[-1][1] == code - 1:
                     ranges[-1][1] = code
                 else:
                     ranges.append([code, code])
-    return "".join(f"{chr(first)}-{chr(last)}" for first, last in ranges)
+        common[name], every[name] = ("".join(f"{chr(a)}-{chr(b)}" for a, b in ranges if a < limit)
+                                     for limit in (FIRST_RARE, sys.maxunicode))
+    return SPLIT.format(**common), SPLIT.format(**every)
 
 
-def with_token_ids(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids",
-                   pattern: str = SPLIT) -> DataFrame:
+def with_token_ids(docs: DataFrame, ranks_path: str, text_col: str = "text",
+                   ids_col: str = "token_ids") -> DataFrame:
     """`docs` with the token ids of each whole text in `ids_col` (array of int).
 
     Null and empty texts have an empty array. Strings that name special tokens
@@ -185,7 +190,7 @@ def with_token_ids(docs: DataFrame, ranks_path: str, text_col: str = "text", ids
     empty, and an input column named `ids_col` is replaced. The driver reads
     the rank file once and sends it to the executors.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((read_ranks(ranks_path), pattern, newer_characters()))
+    sent = docs.sparkSession.sparkContext.broadcast((read_ranks(ranks_path), split_patterns()))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
