@@ -4,8 +4,8 @@
 
 Spark settings, including `spark.checkpoint.dir`, come from the
 environment (`spark-defaults.conf` or `PYSPARK_SUBMIT_ARGS`). `--list`
-prints the job names. For `load_wardrobe_csv`, DATA_DIR is the CSV file or a
-folder of them.
+prints the job names. For `load_wardrobe_csv` and `load_policies_csv`, DATA_DIR
+is the CSV file or a folder of them.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from .plans.closet import load_policies_csv
 from .plans.jobs import JOBS
 from .plans.wardrobe import load_wardrobe_csv
 from .session import release
@@ -27,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("output", nargs="?", help="folder for the result (Parquet, replaced)")
     ap.add_argument("--list", action="store_true", help="print the job names and exit")
     args = ap.parse_args(argv)
-    jobs = {**JOBS, "load_wardrobe_csv": load_wardrobe_csv}
+    jobs = {**JOBS, "load_wardrobe_csv": load_wardrobe_csv, "load_policies_csv": load_policies_csv}
     if args.list:
         print("\n".join(sorted(jobs)))
         return 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ranking, sampling
 from ..sources.catalog import publish_table
-from ..sources.tables import PREPARED_COLUMNS, WARDROBE_COLUMNS, read_table
+from ..sources.tables import PREPARED_COLUMNS, WARDROBE_COLUMNS, read_policies_csv, read_table
 from .sqltext import prepared_sql
 from .wardrobe import NAMESPACE, prepared_items
 
@@ -44,16 +44,28 @@ def style_by_occasion(spark: SparkSession, data_dir: str, p_occasion: str | None
     return sampling.style_pair(read_table(spark, data_dir, "garments"), p_occasion, seed)
 
 
+def policy_table(rules: DataFrame) -> DataFrame:
+    """Rule names and texts under the policy table's names, by position, with the rule number parsed from 'Rule n'."""
+    first, second = rules.columns[:2]
+    num = F.regexp_extract(F.col(first), r"Rule\s*(\d+)", 1)
+    return rules.select(F.col(first).alias("fashion_rules"), F.col(second).alias("description"),
+                        F.when(num != "", num.cast("int")).alias("rule_id"))
+
+
 def publish_policies(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE,
                      table: str = "policies") -> DataFrame:
-    """The dress-code text as the policy table, columns renamed by position,
-    with the rule number parsed from 'Rule n'."""
+    """The dress-code text as the policy table."""
     rules = spark.read.parquet(f"{data_dir.rstrip('/')}/dress_rules.parquet")
-    first, second = rules.columns[:2]
-    num = F.regexp_extract(F.col(first), r"Rule\s*(\d+)", 1)
-    out = rules.select(F.col(first).alias("fashion_rules"), F.col(second).alias("description"),
-                       F.when(num != "", num.cast("int")).alias("rule_id"))
-    return publish_table(out, namespace, table)
+    return publish_table(policy_table(rules), namespace, table)
+
+
+def load_policies_csv(spark: SparkSession, csv_path: str, namespace: str = NAMESPACE,
+                      table: str = "policies_from_csv") -> DataFrame:
+    """Load the dress-code text from CSV files and publish it as the policy table.
+
+    `csv_path` is a file or a folder of files, each with a header line whose names don't matter.
+    """
+    return publish_table(policy_table(read_policies_csv(spark, csv_path)), namespace, table)
 
 
 CLOSET_INDEX_SQL = (

@@ -44,7 +44,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/outfitry/materialized/{uuid.uuid4().hex}"
-    _materialized[spark.sparkContext.applicationId].append(path)
+    delete_on_release(spark, path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -52,13 +52,26 @@ def materialize(df: DataFrame) -> DataFrame:
 _materialized: dict[str, list[str]] = defaultdict(list)
 
 
-def release(spark: SparkSession) -> int:
-    """Delete the folders that `materialize` wrote in this application; returns how many.
+def delete_on_release(spark: SparkSession, path: str) -> None:
+    """Have `release` delete a folder. It must be one that this application made."""
+    _materialized[spark.sparkContext.applicationId].append(path)
+
+
+def materialized(spark: SparkSession) -> list[str]:
+    """The folders that `release` would delete now."""
+    return list(_materialized[spark.sparkContext.applicationId])
+
+
+def release(spark: SparkSession, keep: list[str] | tuple[str, ...] = ()) -> int:
+    """Delete what this application wrote and no longer needs; returns how many folders.
 
+    That is what `materialize` wrote and published tables that were replaced.
     Call it once the results of the jobs that ran are written: DataFrames that
-    still read these folders stop working.
+    still read these folders stop working. Folders of `keep` stay.
     """
-    paths = _materialized.pop(spark.sparkContext.applicationId, [])
+    application = spark.sparkContext.applicationId
+    paths = [p for p in _materialized[application] if p not in keep]
+    _materialized[application] = [p for p in _materialized[application] if p in keep]
     jvm = spark.sparkContext._jvm
     for p in paths:
         path = jvm.org.apache.hadoop.fs.Path(p)

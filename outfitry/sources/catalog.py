@@ -1,14 +1,19 @@
 """Publishing tables in a namespace of the session catalog.
 
 Table data lives under the shared folder, so a published table survives the
-loss of any executor and is visible to every job of the cluster.
+loss of any executor and is visible to every job of the cluster. Each version
+is a stored table of its own. The published name is a view of the newest version that
+is complete, so all sessions move to it at once. A write that fails leaves the
+previous version in place, and a job may read the table that it replaces.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import shared_dir
+from ..session import delete_on_release, shared_dir
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
@@ -17,19 +22,48 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{loc}'")
 
 
-def publish_table(df: DataFrame, namespace: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish_table(df: DataFrame, namespace: str, name: str, partition_by: list[str] | None = None,
+                  group_by: str | None = None, groups: int | None = None) -> DataFrame:
     """Write `df` as table `namespace.name`, replacing any previous version,
-    and return the published table."""
+    and return the published table.
+
+    With `group_by`, rows with equal values of that column are stored together in
+    one of `groups` buckets (default: the session's shuffle partitions), so
+    aggregations and joins on it read them without a shuffle.
+
+    The version that is replaced stays on disk for those who still read it.
+    `outfitry.session.release` deletes it if this application wrote it.
+    """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
-    path = f"{shared_dir(spark)}/warehouse/{namespace}.db/{name}"
-    w = df.write.mode("overwrite").format("parquet").option("path", path)
+    version = f"{name}_{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/warehouse/{namespace}.db/{name}/{version}"
+    if group_by:
+        groups = groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(groups, group_by)
+    writer = df.write.format("parquet").option("path", path)
+    if group_by:
+        writer = writer.bucketBy(groups, group_by).sortBy(group_by)
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(f"`{namespace}`.`{name}`")
-    return spark.table(f"`{namespace}`.`{name}`")
+        writer = writer.partitionBy(*partition_by)
+    written, table = f"`{namespace}`.`{version}`", f"`{namespace}`.`{name}`"
+    writer.saveAsTable(written)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {written}")
+
+    own = (spark.sparkContext.applicationId, table)
+    if own in _current:
+        old, old_path = _current[own]
+        spark.sql(f"DROP TABLE IF EXISTS {old}")  # its files stay until they are released
+        delete_on_release(spark, old_path)
+    _current[own] = written, path
+    return spark.table(table)
+
+
+# The newest version of each table that this process published, and its folder.
+_current: dict[tuple[str, str], tuple[str, str]] = {}
 
 
 def read_published(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     """Read a table published with `publish_table`, as it is stored now."""
     return spark.table(f"`{namespace}`.`{name}`")
+

@@ -104,7 +104,12 @@ def read_wardrobe_csv(spark: SparkSession, path: str, line_breaks: bool = True)
 
 
 def read_policies_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the dress-code CSV; columns are renamed by position."""
-    df = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-          .option("multiLine", True).csv(path))
-    return df.toDF("fashion_rules", "description")
+    """Read the dress-code CSV: two text columns, named by position whatever the header says.
+
+    Values come back byte for byte; a quoted empty value is an empty text, not null.
+    """
+    return (spark.read.schema(DRESS_RULES_SCHEMA).option("enforceSchema", True)
+            .option("header", True).option("quote", '"').option("escape", '"').option("emptyValue", "").option("nullValue", "\0")
+            .option("multiLine", True).option("encoding", "UTF-8").option("lineSep", "\n")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))

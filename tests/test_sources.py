@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from outfitry.operators.prepare import prepare_wardrobe
 from outfitry.plans import closet, wardrobe
 from outfitry.sources.catalog import publish_table, read_published
@@ -39,6 +41,17 @@ def test_policies_csv_renamed_by_position(spark, scratch_dir):
     assert df.columns == ["fashion_rules", "description"] and df.collect()[0].description == "Formal, always."
 
 
+def test_policies_csv_keeps_every_value(spark, scratch_dir):
+    # Made-up rules with awkward texts, quoted as in an export.
+    texts = ["a, b", 'say "no"', "back\\slash \\", "two\nlines", "cr\rlf\r\nend", " outer ", "NA", "", "日本語 ™"]
+    for part in (0, 1):
+        with open(os.path.join(scratch_dir, f"part{part}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write("Fashion Rules,Description\n" + "".join(
+                f'Rule {i},"{t.replace(chr(34), chr(34) * 2)}"\n' for i, t in enumerate(texts) if i % 2 == part))
+    rows = closet.load_policies_csv(spark, scratch_dir).orderBy("rule_id").collect()
+    assert [(r.fashion_rules, r.description, r.rule_id) for r in rows] == [(f"Rule {i}", t, i) for i, t in enumerate(texts)]
+
+
 def test_publish_replaces_previous_version(spark, small_dir):
     t1 = publish_table(spark.range(3), "scratch_ns", "numbers")
     t2 = publish_table(spark.range(5), "scratch_ns", "numbers")
@@ -47,6 +60,24 @@ def test_publish_replaces_previous_version(spark, small_dir):
     assert [r.rule_id for r in closet.publish_policies(spark, small_dir).orderBy("rule_id").collect()] == list(range(1, 9))
 
 
+def test_failed_write_keeps_the_previous_version(spark):
+    publish_table(spark.range(4), "scratch_ns", "kept")
+    before = read_published(spark, "scratch_ns", "kept")
+    with pytest.raises(Exception, match="on purpose"):
+        publish_table(spark.range(9).selectExpr("if(id = 7, raise_error('on purpose'), id) AS id"), "scratch_ns", "kept")
+    assert read_published(spark, "scratch_ns", "kept").count() == before.count() == 4
+
+
+def test_a_job_may_replace_the_table_that_it_reads(spark):
+    publish_table(spark.range(4), "scratch_ns", "grown")
+    for group_by in (None, None, "id", "id"):  # also with another layout than before
+        now = read_published(spark, "scratch_ns", "grown")
+        publish_table(now.union(now), "scratch_ns", "grown", group_by=group_by)
+    assert read_published(spark, "scratch_ns", "grown").count() == 64
+    publish_table(spark.range(2).selectExpr("id", "'x' AS kind"), "scratch_ns", "grown")
+    assert read_published(spark, "scratch_ns", "grown").columns == ["id", "kind"]
+
+
 def test_publish_partitioned_and_read_back(spark, small_dir):
     items = wardrobe.prepared_items(spark, small_dir)
     publish_table(items, "scratch_ns", "items_by_category", partition_by=["category"])
