@@ -1,18 +1,29 @@
 """The outfit presets and the style suggestion as SQL table functions.
 
-`register_outfit_functions` defines one temporary SQL function per preset
-over a named prepared-wardrobe table or view, each with a return schema
-and a comment, so analysts can write `SELECT * FROM women_formal_outfits()`.
-The bodies are plain Spark SQL (per-owner sets exploded laterally), so
-Catalyst inlines and optimises them like any query.
+`store_outfit_functions` keeps one SQL function per preset in the catalog, each
+with a return schema and a comment. They outlast the session: after `USE wardrobe`, anybody can
+write `SELECT * FROM women_formal_outfits()`. Every call reads the published wardrobe as
+it is stored then. The bodies are plain Spark SQL (per-owner sets exploded
+laterally), so Catalyst inlines and optimises them like any query.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators.products import FIVE_SLOTS, PRESETS, SLOT_CATEGORIES, Preset
+from ..session import materialize
+from ..sources.catalog import publish_table
+from ..sources.tables import table_path
+from .styling import ROUTE_REQUESTS_SQL, route_requests
+from .wardrobe import NAMESPACE, prepared_items
 
-from ..operators.products import PRESETS, SLOT_CATEGORIES, Preset
-from .wardrobe import prepared_items
+OWNED_ITEMS = "items_by_owner"
 
 FUNCTION_COMMENTS = {
     "all_outfits_by_owner": "Every four-slot outfit per owner; no gender, occasion or dress rule.",
@@ -64,34 +75,69 @@ def _style_body(table: str, seed: int) -> str:
             f"GROUP BY user_id, {fields}) GROUP BY user_id, category)")
 
 
-def register_outfit_functions(spark: SparkSession, prepared_table: str, raw_table: str, seed: int = 42) -> list[str]:
-    """Define the seven preset functions over `prepared_table` and
-    `get_style(p_occasion)` over the uncleaned `raw_table`; returns their names."""
-    names = []
+@contextmanager
+def using(spark: SparkSession, namespace: str) -> Iterator[None]:
+    """Makes `namespace` the current one for a while, as SQL calls table functions by their bare names."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(namespace)
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
+def store_outfit_functions(spark: SparkSession, namespace: str, items: str, closet: str, seed: int = 42) -> list[str]:
+    """Keep the seven preset functions over table `items` (prepared) and
+    `get_style(p_occasion)` over `closet` (uncleaned) in `namespace`; returns their names.
+
+    Both are tables that SQL can name from any session, not temporary views.
+    """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for p in PRESETS:
-        cols = ", ".join(["user_id STRING"] + [f"{s} STRING" for s in p.slots])
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {p.name}() RETURNS TABLE ({cols}) "
-                  f"COMMENT '{_quote(FUNCTION_COMMENTS[p.name])}' RETURN {_preset_body(p, prepared_table, partitions)}")
-        names.append(p.name)
-    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION get_style(p_occasion STRING) RETURNS TABLE "
-              "(user_id STRING, occassion STRING, category STRING, brand_name STRING, product_display_name STRING) "
-              "COMMENT 'One random top and bottom per owner for an occasion; NULL means any occasion.' "
-              f"RETURN {_style_body(raw_table, seed)}")
-    names.append("get_style")
-    return names
-
-
-def sql_outfit_functions(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Register the SQL table functions over the prepared wardrobe and report
+    functions = [(p.name, "", "".join(f", {s} STRING" for s in p.slots), FUNCTION_COMMENTS[p.name],
+                  _preset_body(p, items, partitions)) for p in PRESETS]
+    functions.append(("get_style", "p_occasion STRING",
+                      ", occassion STRING, category STRING, brand_name STRING, product_display_name STRING",
+                      "One random top and bottom per owner for an occasion; NULL means any occasion.", _style_body(closet, seed)))
+    for name, parameters, columns, comment, body in functions:
+        spark.sql(f"CREATE OR REPLACE FUNCTION `{namespace}`.`{name}`({parameters}) RETURNS TABLE (user_id STRING{columns}) "
+                  f"COMMENT '{_quote(comment)}' RETURN {body}")
+    return [f[0] for f in functions]
+
+
+def publish_outfit_functions(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE, seed: int = 42) -> list[str]:
+    """Publish the prepared wardrobe, stored by owner, and the functions over it."""
+    publish_table(prepared_items(spark, data_dir), namespace, OWNED_ITEMS, group_by="user_id")
+    return store_outfit_functions(spark, namespace, f"`{namespace}`.`{OWNED_ITEMS}`",
+                                  f"parquet.`{table_path(data_dir, 'garments')}`", seed)
+
+
+def sql_outfit_functions(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE, seed: int = 42) -> DataFrame:
+    """Store the SQL table functions over the published wardrobe and report
     how many rows each returns when called from SQL."""
-    prepared_items(spark, data_dir).createOrReplaceTempView("wardrobe_items")
-    from ..sources.tables import read_table
-    read_table(spark, data_dir, "garments").createOrReplaceTempView("wardrobe_raw")
-    names = register_outfit_functions(spark, "wardrobe_items", "wardrobe_raw", seed)
+    names = publish_outfit_functions(spark, data_dir, namespace, seed)
     calls = [f"SELECT '{n}' AS function_name, count(1) AS n_rows FROM {n}()" for n in names[:-1]]
     calls.append("SELECT 'get_style' AS function_name, count(1) AS n_rows FROM get_style('Formal')")
-    return spark.sql(" UNION ALL ".join(calls))
+    with using(spark, namespace):
+        return spark.sql(" UNION ALL ".join(calls))
+
+
+def call_for_owners(spark: SparkSession, namespace: str, preset: Preset, owners: DataFrame) -> DataFrame:
+    """What a stored preset returns for the `user_id`s of `owners`; slots that it lacks are null.
+
+    The owners restrict the wardrobe before any outfit is made.
+    """
+    with using(spark, namespace):
+        outfits = spark.sql(f"SELECT * FROM {preset.name}()").join(owners, "user_id", "left_semi")
+    slots = [F.col(s) if s in preset.slots else F.lit(None).cast("string").alias(s) for s in FIVE_SLOTS]
+    return outfits.select("user_id", F.lit(preset.name).alias("tool"), *slots)
+
+
+def requested_outfits(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    """For each owner and outfit function that their requests ask for, the outfits that it returns."""
+    publish_outfit_functions(spark, data_dir, namespace)
+    asked = materialize(route_requests(spark, data_dir).where("user_id is not null").select("user_id", "tool").distinct())
+    return reduce(DataFrame.unionByName, (
+        call_for_owners(spark, namespace, p, asked.where(F.col("tool") == p.name).select("user_id")) for p in PRESETS))
 
 
 def _report_sql() -> str:
@@ -104,3 +150,16 @@ def _report_sql() -> str:
 
 
 SQL_OUTFIT_FUNCTIONS_SQL = _report_sql()
+
+
+def _requested_sql() -> str:
+    from .sqltext import outfit_sql
+    parts = []
+    for p in PRESETS:
+        slots = ", ".join(s if s in p.slots else f"CAST(NULL AS VARCHAR) AS {s}" for s in FIVE_SLOTS)
+        parts.append(f"SELECT user_id, '{p.name}' AS tool, {slots} FROM ({outfit_sql(p.gender, p.occasion, p.slots, p.dress_rule)}) "
+                     f"WHERE user_id IN (SELECT user_id FROM asked WHERE tool = '{p.name}')")
+    return f"WITH asked AS ({ROUTE_REQUESTS_SQL}) {' UNION ALL '.join(parts)}"
+
+
+REQUESTED_OUTFITS_SQL = _requested_sql()

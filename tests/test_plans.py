@@ -51,8 +51,9 @@ def test_products_run_in_many_tasks(spark, small_dir):
 
     from outfitry.plans import sqlfunctions
     sqlfunctions.sql_outfit_functions(spark, small_dir)
-    for df in (outfits.women_all_outfits(spark, small_dir), outfits.keyed_outfits(spark, small_dir),
-               spark.sql("SELECT * FROM women_all_outfits()")):
+    with sqlfunctions.using(spark, "wardrobe"):
+        from_sql = spark.sql("SELECT * FROM women_all_outfits()")
+    for df in (outfits.women_all_outfits(spark, small_dir), outfits.keyed_outfits(spark, small_dir), from_sql):
         rows = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
         assert len(rows) == 8 and max(rows) < sum(rows) / 2
 
