@@ -62,11 +62,14 @@ def _is_json_object(body: Column) -> Column:
     """Whether the whole text is one valid JSON object, with nothing after it.
 
     The parser stops at the end of the first value, so the text is read inside
-    two wrappers: no trailing text can close both and leave them valid.
+    two wrappers: no trailing text can close both and leave them valid. These
+    accept single quotes and raw line breaks in strings, so a strict parser has
+    to find no fault either.
     """
     inside_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     inside_object = F.get_json_object(F.concat(F.lit('{"b":'), body, F.lit(',"end":1}')), "$.end") == "1"
-    return F.coalesce(body.rlike(r"\A[ \t\r\n]*\{") & inside_array & inside_object, F.lit(False))
+    strict = F.from_json(body, "fault string", {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": "false"})
+    return F.coalesce(body.rlike(r"\A[ \t\r\n]*\{") & inside_array & inside_object & strict["fault"].isNull(), F.lit(False))
 
 
 def extract_replies(completions: DataFrame) -> DataFrame:
@@ -77,9 +80,8 @@ def extract_replies(completions: DataFrame) -> DataFrame:
     JSON string.
     """
     parsed = _is_json_object(F.col("body"))
-    message = F.get_json_object("body", "$.choices[0].message")
-    # A string keeps its quotes inside the message's own text.
-    is_string = message.rlike(r'\A\{(?:[^"]|"(?:[^"\\]|\\.)*+")*?"content"\s*+:\s*+"')
+    message = F.from_json(F.get_json_object("body", "$.choices[0].message"), "content variant")
+    is_string = F.schema_of_variant(message["content"]) == "STRING"
     reply = F.when(parsed & is_string, F.get_json_object("body", "$.choices[0].message.content"))
     return completions.select("conv_id", "turn", parsed.alias("parsed"), reply.alias("reply"))
 
@@ -97,7 +99,7 @@ def tool_call_counts(turns: DataFrame) -> DataFrame:
 
 def conversation_summary(turns: DataFrame) -> DataFrame:
     """Per conversation: turns, tool calls, first and last role, gaps, status."""
-    t = turns.repartition("conv_id").dropDuplicates(["conv_id", "turn"])
+    t = turns.dropDuplicates(["conv_id", "turn"])
     per = t.groupBy("conv_id").agg(
         F.count(F.lit(1)).alias("n_turns"),
         F.sum(_length("tool_calls")).cast("bigint").alias("n_tool_calls"),

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_outer_space
 from ..operators import conversations as C
 from ..operators import requests as Q
-from ..session import materialize
+from ..operators.mentions import find_phrases, plain
+from ..operators.tool_learning import is_held_out, learn_tools, predict_tools
+from ..session import materialize, shared_dir
 from ..sources.catalog import publish_table
 from ..sources.tables import read_table
-from .styling import NAMESPACE, route_requests
+from .styling import NAMESPACE, SEED, route_requests
 from .wardrobe import prepared_items
 
 
@@ -106,3 +110,46 @@ def request_trace(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "ts", "user_id", "request", "tool", F.coalesce("called_tools", F.array().cast("array<string>")).alias("called_tools"),
         "status", count("n_messages"), count("n_completions"), "reply",
         F.coalesce("outfit_ids", F.array().cast("array<bigint>")).alias("outfit_ids"))
+
+
+def check_reply_garments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Garments that the assistant's replies name, and whether the requester owns them.
+
+    A garment's name is its colour and kind, such as 'navy blazer'.
+    """
+    colour, kind = strip_outer_space("subcolor"), strip_outer_space("subcategory")
+    owned = (prepared_items(spark, data_dir).where((colour != "") & (kind != ""))
+             .select("user_id", plain(F.concat_ws(" ", colour, kind)).alias("item")).distinct())
+    owned = materialize(owned)
+    # Equal replies of a conversation are read once; their text is not carried along.
+    replies = (C.extract_replies(read_table(spark, data_dir, "completions")).where("reply is not null")
+               .groupBy("conv_id", "reply").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("reply_key", F.md5("reply")))
+    mentioned = (find_phrases(replies, owned.select("item").distinct(), ["conv_id", "reply_key", "n"], "reply")
+                 .distinct().groupBy("conv_id", F.col("phrase").alias("item")).agg(F.sum("n").alias("n_replies")))
+    users = route_requests(spark, data_dir).select(F.col("request_id").alias("conv_id"), "user_id")
+    return (mentioned.join(users, "conv_id", "left").join(owned.withColumn("owned", F.lit(True)), ["user_id", "item"], "left")
+            .select("conv_id", "user_id", "item", "n_replies", F.coalesce("owned", F.lit(False)).alias("owned")))
+
+
+def learn_tool_choices(spark: SparkSession, data_dir: str, seed: int = SEED, namespace: str = NAMESPACE) -> DataFrame:
+    """The outfit function that the language model would choose for every request, learned from its logged choices.
+
+    The model is saved in the shared folder. Its path, its accuracy on held-out requests and
+    that of the commonest function are published as `tool_choice_model`.
+    """
+    routed = materialize(route_requests(spark, data_dir).select("request_id", "request"))
+    chosen = (tool_choices(read_table(spark, data_dir, "model_decisions"), routed.withColumn("tool", F.lit(None).cast("string")))
+              .where("chosen_tool is not null").select("request_id", F.col("chosen_tool").alias("tool")))
+    choices = materialize(routed.join(chosen, "request_id"))
+    learned = learn_tools(choices, seed)
+    if learned is None:
+        return routed.select("request_id", F.lit(None).cast("string").alias("tool"), F.lit(False).alias("held_out"))
+    path = f"{shared_dir(spark)}/models/tool_choices/{uuid.uuid4().hex}"
+    learned.model.save(path)
+    report = [(path, learned.n_learned, learned.n_held_out, learned.accuracy, learned.commonest_accuracy)]
+    publish_table(spark.createDataFrame(report, "path string, n_learned long, n_held_out long, accuracy double, "
+                                                "commonest_accuracy double"), namespace, "tool_choice_model")
+    with_choice = choices.select("request_id", (is_held_out(seed) & F.lit(learned.n_held_out > 0)).alias("held_out"))
+    return (predict_tools(learned.model, routed).join(with_choice, "request_id", "left")
+            .select("request_id", "tool", F.coalesce("held_out", F.lit(False)).alias("held_out")))

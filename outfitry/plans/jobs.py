@@ -25,8 +25,10 @@ JOBS = {
         logs.build_prompts, logs.conversation_status, logs.flatten_messages, logs.extract_replies,
         logs.tool_call_counts, logs.conversation_summary,
         assistant.compare_tool_choices, assistant.wardrobe_gaps, assistant.request_trace,
+        assistant.check_reply_garments, assistant.learn_tool_choices,
         profiles.wardrobe_quality_report, profiles.garment_duplicates, profiles.slot_inventory,
         profiles.description_collisions, profiles.wardrobe_size_quantiles, profiles.approx_distinct_descriptions,
         streams.answer_requests_stream, streams.reply_chunks_stream, sqlfunctions.sql_outfit_functions,
+        sqlfunctions.requested_outfits,
     )
 }
