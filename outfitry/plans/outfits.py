@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import counts, products, sampling
+from ..operators import counts, outfit_ranks, products
 from ..operators.products import FIVE_SLOTS, FOUR_SLOTS
 from .sqltext import SLOT_CATEGORY, count_formula_sql, outfit_sql, prepared_sql, raw_product_sql
 from .wardrobe import prepared_items
@@ -183,11 +183,15 @@ OWNER_OUTFIT_LOAD_SQL = (
 
 # --- seeded order and samples ---------------------------------------------
 
+def _formal_women_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepared_items(spark, data_dir, categories=tuple(products.SLOT_CATEGORIES.values()), gender="Women", occasion="Formal")
+
+
 def shuffled_outfits(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Each owner's formal women's outfits with a seeded random position."""
-    return sampling.shuffle_positions(women_formal_outfits(spark, data_dir), seed, ["user_id"])
+    return outfit_ranks.shuffled_outfits(_formal_women_items(spark, data_dir), "women_formal_outfits", seed)
 
 
 def sample_outfits(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
     """Up to n random formal women's outfits per owner, reproducible by seed."""
-    return sampling.sample_rows(women_formal_outfits(spark, data_dir), n, seed, ["user_id"])
+    return outfit_ranks.sampled_outfits(_formal_women_items(spark, data_dir), "women_formal_outfits", n, seed)
