@@ -218,10 +218,10 @@ def with_decoded_text(docs: DataFrame, ranks_path: str, ids_col: str = "token_id
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = sent.value.get
         for texts in batches:
-            ids, ends = texts.values.to_pylist(), texts.offsets.to_pylist()
+            ids, ends = texts.values.fill_null(-1).to_numpy(), texts.offsets.to_pylist()
             found = []
             for known, start, end in zip(texts.is_valid().to_pylist(), ends, ends[1:]):
-                parts = list(map(token, ids[start:end]))
+                parts = list(map(token, ids[start:end].tolist()))
                 found.append(b"".join(parts) if known and None not in parts else None)
             yield pa.array(found, pa.binary())
 
