@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfitry.llm.components import connected_components
+from outfitry.llm.components import connected_components, join_heavy_apart
 from outfitry.llm.text import read_documents
 from outfitry.session import materialize
 
@@ -136,16 +136,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     printed = materialize(docs.select(F.col(id_col).alias("id"), prints_of(F.col(text_col)).alias("print")))
     # Exact copies share a fingerprint, so only one row of each goes on.
-    firsts = printed.groupBy("print").agg(F.min("id").alias("first"))
+    firsts = printed.groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     # Nodes sort by id, those without one last, so the smallest of a component has its smallest id.
-    firsts = firsts.select("print", F.struct(F.col("first").isNull().alias("unnamed"), "first", "print").alias("own"))
+    firsts = materialize(firsts.select(
+        "print", "n", F.struct(F.col("first").isNull().alias("unnamed"), "first", "print").alias("own")))
     links = near_links(firsts.select("print"), max_bits)
-    a, b = firsts.toDF("a", "own_a"), firsts.toDF("b", "own_b")
+    a, b = firsts.select("print", "own").toDF("a", "own_a"), firsts.select("print", "own").toDF("b", "own_b")
     edges = links.join(a, "a").join(b, "b").select("own_a", "own_b")
     groups = connected_components(edges).select(F.col("node.print").alias("print"), "component")
     named = (firsts.join(groups, "print", "left")
-             .select("print", F.coalesce("component", "own")["first"].alias("component_id")))
-    return printed.join(named, "print").select(
+             .select("print", "n", F.coalesce("component", "own")["first"].alias("component_id")))
+    return join_heavy_apart(printed, materialize(named), "print", printed.count()).select(
         F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")
 
 
