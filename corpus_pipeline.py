@@ -19,7 +19,7 @@ from outfitry.llm.mixing import mix_sources
 from outfitry.llm.near_duplicates import near_duplicate_groups
 from outfitry.llm.sharding import assign_shards
 from outfitry.llm.text import read_documents
-from outfitry.session import materialize, shared_dir
+from outfitry.session import materialized, release, shared_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,12 +35,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one row of each group of near duplicates: one with the smallest id, if any has an id."""
-    # Written once, as row numbers can differ when they are computed again.
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = near_duplicate_groups(rows.select(key.alias("_key"), "text"), id_col="_key")
-    firsts = groups.where("_key = component_id").select("_key._row")
-    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
+    # Rows that are equal in all columns share a key, and one of them stays.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("row"))
+    groups = near_duplicate_groups(docs.select(key.alias("_key"), "text"), id_col="_key")
+    firsts = groups.where("_key = component_id").select("_key")
+    return docs.withColumn("_key", key).join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -72,10 +71,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages on the `documents` of `data_dir`; each result is written to the shared folder."""
+    """All stages on the `documents` of `data_dir`; each result is written to the shared folder.
+
+    What a stage itself wrote on the way is deleted as soon as its result is complete.
+    """
     docs = read_documents(spark, data_dir)
     folder = f"{shared_dir(spark)}/outfitry/corpus/{uuid.uuid4().hex}"
     for name, stage in STAGES:
+        earlier = materialized(spark)
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        release(spark, keep=earlier)
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
