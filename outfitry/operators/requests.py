@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
 from ..functions.keys import seeded_key
 from ..functions.text import contains_any, has_word, is_dress, norm
-from ..session import materialize
 
 ANSWER_SLOTS = (("top", "Top"), ("bottom", "Bottom"), ("footwear", "Footwear"),
                 ("accessory", "Accessories"), ("bag", "Bag"))
@@ -55,7 +54,7 @@ def route_requests(requests: DataFrame) -> DataFrame:
 ROUTE_PROFILES = tuple((g, occ, ctx) for g in ("Men", "Women")
                        for occ, ctx in (("", ""), ("Casual", ""), ("Formal", ""), ("Formal", "office"),
                                         ("Formal", "date")))
-PROFILE = ["user_id", "a_gender", "p_occ", "p_ctx", "p_dress"]
+PROFILE = ["user_id", "a_gender", "p_occ", "p_ctx"]
 
 
 def answer_gender(seed: int) -> F.Column:
@@ -86,13 +85,13 @@ def _eligible(gender: str, occasion: str, context: str) -> F.Column:
 
 
 def candidates(items: DataFrame) -> DataFrame:
-    """Eligible item ids per owner, route profile and slot, numbered 0..n-1 in `pos`, with `n`.
+    """One row per owner and route profile, with an array of the eligible items of each slot.
 
     An id is eligible for a slot when every prepared row of it has exactly
     the slot's category, the answer gender or 'Unisex', the routed occasion
     when set, and breaks none of the item rules in the routed setting. Tops
-    whose every row names a dress also form the dress-only top lists
-    (p_dress true). One aggregation per item id gathers a few traits; the
+    whose every row names a dress also form `dress_top`, for requests that want a
+    dress. One aggregation per item id gathers a few traits; the
     ten fixed route profiles are then evaluated on them, so the work is
     linear in the wardrobe and independent of the requests.
     """
@@ -127,47 +126,46 @@ def candidates(items: DataFrame) -> DataFrame:
                         _eligible(g, o, c).alias("ok")) for g, o, c in ROUTE_PROFILES]
     fits = per_id.select("user_id", "clothing_id", "slot", "all_dress", "dress_desc", "any_desc",
                          F.explode(F.filter(F.array(*entries), lambda e: e["ok"])).alias("e"))
-    # A top also joins the dress-only list when all its rows name a dress.
-    dress_keys = F.when((F.col("slot") == "top") & F.col("all_dress"), F.array(F.lit(False), F.lit(True))) \
-        .otherwise(F.array(F.lit(False)))
-    cand = fits.select("user_id", "e.a_gender", "e.p_occ", "e.p_ctx", "clothing_id", "slot",
-                       F.explode(dress_keys).alias("p_dress"),
-                       F.coalesce("dress_desc", "any_desc").alias("desc"),
-                       F.col("dress_desc").isNotNull().alias("has_dress"))
-    # One owner's items of one slot are few enough to number in one window.
-    group = Window.partitionBy(*PROFILE, "slot")
-    order = group.orderBy(F.xxhash64("user_id", "clothing_id"), "clothing_id")
-    return cand.withColumn("pos", (F.row_number().over(order) - 1).cast("bigint")).withColumn("n", F.count(F.lit(1)).over(group))
+    # Items are in a seeded-looking order that depends on nothing but their ids.
+    entry = F.struct(F.xxhash64("user_id", "clothing_id").alias("order"), F.col("clothing_id").alias("id"),
+                     F.coalesce("dress_desc", "any_desc").alias("d"), F.col("dress_desc").isNotNull().alias("names_dress"),
+                     F.col("all_dress").alias("is_dress"))
+    lists = fits.groupBy("user_id", *(F.col(f"e.{c}").alias(c) for c in PROFILE[1:])).agg(*(
+        F.array_sort(F.collect_list(F.when(F.col("slot") == s, entry))).alias(s) for s, _ in ANSWER_SLOTS))
+    return lists.withColumn("dress_top", F.filter("top", lambda item: item["is_dress"]))
+
+
+def filled_slots(lists: DataFrame) -> DataFrame:
+    """(profile, slot, p_dress) for each slot that has a candidate; `p_dress` marks tops that are dresses."""
+    slots = [(s, s, False) for s, _ in ANSWER_SLOTS] + [("dress_top", "top", True)]
+    filled = F.array(*(F.struct(F.lit(slot).alias("slot"), F.lit(dress).alias("p_dress"), (F.size(column) > 0).alias("any"))
+                       for column, slot, dress in slots))
+    return lists.select(*PROFILE, F.explode(F.filter(filled, lambda f: f["any"])).alias("f")).select(*PROFILE, "f.slot", "f.p_dress")
 
 
 def answer(routed: DataFrame, items: DataFrame, seed: int, cand: DataFrame | None = None) -> DataFrame:
     """One outfit per routed request from the requester's own items.
 
-    Each slot takes candidate number hash(seed, request, slot) mod n; the
-    pick is an equi-join on that number, so no request is paired with all
-    of its owner's items. `cand`, the numbered candidates of `items`, may be
-    passed in when several calls share one wardrobe. Returns the answer
-    columns plus the route.
+    Each slot takes candidate number hash(seed, request, slot) mod n of the owner's
+    list for the route, so a request meets one row and none of the other items. `cand`, the
+    candidate lists of `items`, may be passed in when several calls share one
+    wardrobe. Returns the answer columns plus the route.
     """
-    req = (routed.withColumn("a_gender", answer_gender(seed))
+    # Requests without a user each get a key of their own, so they do not meet in one task.
+    owner = F.coalesce("user_id", F.concat(F.lit("\0"), F.col("request_id")))
+    req = (routed.withColumn("owner", owner).withColumn("a_gender", answer_gender(seed))
            .withColumn("p_occ", F.coalesce(F.col("occasion"), F.lit("")))
            .withColumn("p_ctx", F.coalesce(F.col("context"), F.lit(""))))
-    if cand is None:
-        cand = materialize(candidates(items))
-    sizes = cand.where("pos = 0").select(*PROFILE, "slot", "n")
-    slots = F.explode(F.array(*[F.lit(s) for s, _ in ANSWER_SLOTS])).alias("slot")
-    per_slot = req.where(F.col("user_id").isNotNull()).select(
-        "request_id", "user_id", "a_gender", "p_occ", "p_ctx", "dress_only", slots)
-    per_slot = per_slot.withColumn("p_dress", (F.col("slot") == "top") & F.col("dress_only")).drop("dress_only")
-    sized = per_slot.join(sizes, [*PROFILE, "slot"])
-    sized = sized.withColumn("pos", F.pmod(seeded_key(seed, F.col("request_id"), F.col("slot")), F.col("n")))
-    picked = sized.join(cand.drop("n"), [*PROFILE, "slot", "pos"]).select("request_id", "slot", "clothing_id", "desc", "has_dress")
-    wide = picked.groupBy("request_id").agg(*[
-        F.max(F.when(F.col("slot") == s, F.struct(F.col("clothing_id").alias("id"), F.col("desc").alias("d"),
-                                                  F.col("has_dress").alias("x")))).alias(s)
-        for s, _ in ANSWER_SLOTS])
-    out = req.join(wide, "request_id", "left")
-    dress_top = F.coalesce(F.col("top.x"), F.lit(False))
+    lists = (candidates(items) if cand is None else cand).withColumnRenamed("user_id", "owner")
+
+    def pick(slot: str) -> F.Column:
+        among = F.when(F.col("dress_only"), F.col("dress_top")).otherwise(F.col("top")) if slot == "top" else F.col(slot)
+        number = F.pmod(seeded_key(seed, F.col("request_id"), F.lit(slot)), F.nullif(F.size(among), F.lit(0)))
+        return F.get(among, number.cast("int"))
+
+    out = req.join(lists, ["owner", *PROFILE[1:]], "left").select(
+        *req.columns, *(pick(s).alias(s) for s, _ in ANSWER_SLOTS))
+    dress_top = F.coalesce(F.col("top.names_dress"), F.lit(False))
     cols = {}
     for s, _ in ANSWER_SLOTS:
         cid, d = F.col(f"{s}.id"), F.col(f"{s}.d")

@@ -70,8 +70,8 @@ def find_gaps(routed: DataFrame, items: DataFrame) -> DataFrame:
     wanted = (needs.withColumn("slot", F.explode(slots)).withColumn("a_gender", F.explode(genders))
               .withColumn("p_occ", F.coalesce("occasion", F.lit(""))).withColumn("p_ctx", F.coalesce("context", F.lit("")))
               .withColumn("p_dress", (F.col("slot") == "top") & dress))
-    filled = Q.candidates(items).where("pos = 0").select(*Q.PROFILE, "slot", F.lit(1).alias("filled"))
-    gaps = (wanted.join(filled, [*Q.PROFILE, "slot"], "left").groupBy(*NEED, "slot", "n_requests")
+    filled = Q.filled_slots(Q.candidates(items)).withColumn("filled", F.lit(1))
+    gaps = (wanted.join(filled, [*Q.PROFILE, "slot", "p_dress"], "left").groupBy(*NEED, "slot", "n_requests")
             .agg(F.max("filled").alias("filled")).where("filled is null"))
     slot_of = F.create_map(*(F.lit(x) for slot, category in Q.ANSWER_SLOTS for x in (category, slot)))
     owned = (items.where("clothing_id <> '000'").groupBy("user_id", slot_of[F.col("category")].alias("slot"))

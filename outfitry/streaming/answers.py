@@ -46,7 +46,7 @@ def run_answer_stream(spark: SparkSession, source: str, items: DataFrame, seed:
     again resumes after the last committed batch.
     """
     stream = parquet_stream(spark, source, STYLE_REQUESTS_SCHEMA, max_files)
-    # The wardrobe is static: its numbered candidates are built once per run.
+    # The wardrobe is static: its candidate lists are built once per run.
     cand = materialize(Q.candidates(items))
     best = stream.groupBy("request_id").agg(F.min(F.struct("ts", "request", "user_id", "channel")).alias("r"))
     q = (best.writeStream.outputMode("update")
