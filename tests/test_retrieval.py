@@ -17,6 +17,23 @@ def test_invalid_vectors_ties_and_copies(spark):
     assert got == [(10, 1, 1, 1.0), (10, 2, 3, 1.0), (14, 1, 2, 0.707107), (14, 2, 4, 0.707107)]
 
 
+def test_blocks_of_policies_give_the_same_ranks(spark, monkeypatch):
+    # Made-up vectors for the test, many of them equal.
+    policies = spark.createDataFrame([(i, [float(i % 7), 1.0, float(i % 3)]) for i in range(90)], POLICY_VECTORS_SCHEMA)
+    requests = spark.createDataFrame([(i, [1.0, float(i % 5), 2.0]) for i in range(100)], REQUEST_VECTORS_SCHEMA)
+    whole = retrieval.retrieve(requests, policies)
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and plan.count("Generate") == 1
+    assert not [line for line in plan.splitlines() if "Sort [" in line and "Sort [request_id" not in line]
+    cosine = lambda a, b: sum(x * y for x, y in zip(a, b)) / (sum(x * x for x in a) * sum(x * x for x in b)) ** 0.5
+    vectors = {r.policy_id: r.embedding for r in policies.collect()}
+    want = [(r.request_id, rank, i) for r in requests.collect() for rank, i in enumerate(
+        sorted(vectors, key=lambda i: (-round(cosine(r.embedding, vectors[i]), 12), i))[:5], 1)]
+    assert sorted((r.request_id, r["rank"], r.policy_id) for r in whole.collect()) == sorted(want)
+    monkeypatch.setattr(retrieval, "BLOCK", 10)
+    assert sorted(map(tuple, retrieval.retrieve(requests, policies).collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_many_policies_are_spread_by_request(spark, monkeypatch):
     # Made-up vectors for the test.
     from outfitry.operators import joins
@@ -30,7 +47,7 @@ def test_many_policies_are_spread_by_request(spark, monkeypatch):
         spread = retrieval.retrieve(requests, policies)
         assert sorted(map(tuple, spread.collect())) == small
         plan = spread._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan and ", part#" in plan
+        assert "SortMergeJoin" in plan and "hashpartitioning(part#" in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
