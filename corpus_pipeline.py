@@ -39,7 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("row"))
     groups = near_duplicate_groups(docs.select(key.alias("_key"), "text"), id_col="_key")
     firsts = groups.where("_key = component_id").select("_key")
-    return docs.withColumn("_key", key).join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    # Both steps need rows with equal keys together. As a merge join, the second one moves no text again.
+    rows = docs.withColumn("_key", key).dropDuplicates(["_key"])
+    return rows.join(firsts.hint("merge"), "_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     # Rows without an id are told apart by their text.
     rows = docs.withColumn("_id", F.coalesce("doc_id", F.xxhash64("text")))
     copies = mix_sources(rows, id_col="_id").groupBy("_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return rows.join(copies, "_id").withColumn("_copies", F.explode(F.expr("sequence(1, _copies)"))).select(docs.columns)
+    return rows.join(copies.hint("merge"), "_id").withColumn("_copies", F.explode(F.expr("sequence(1, _copies)"))).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
