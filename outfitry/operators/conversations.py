@@ -58,7 +58,7 @@ def flatten_messages(updates: DataFrame) -> DataFrame:
                       F.col("pos").cast("int").alias("pos"), "m.role", "m.content")
 
 
-def _is_json_object(body: Column) -> Column:
+def is_json_object(body: Column) -> Column:
     """Whether the whole text is one valid JSON object, with nothing after it.
 
     The parser stops at the end of the first value, so the text is read inside
@@ -79,7 +79,7 @@ def extract_replies(completions: DataFrame) -> DataFrame:
     after it; repeated keys are valid); `reply` is null unless that content is a
     JSON string.
     """
-    parsed = _is_json_object(F.col("body"))
+    parsed = is_json_object(F.col("body"))
     message = F.from_json(F.get_json_object("body", "$.choices[0].message"), "content variant")
     is_string = F.schema_of_variant(message["content"]) == "STRING"
     reply = F.when(parsed & is_string, F.get_json_object("body", "$.choices[0].message.content"))

@@ -30,18 +30,19 @@ def sample_rows(df: DataFrame, n: int, seed: int, group: list[str]) -> DataFrame
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def random_pick(rows: DataFrame, seed: int, group: list[str], fields: list[str]) -> DataFrame:
+def random_pick(rows: DataFrame, seed: int, group: list[str], fields: list[str], apart: list[str] | tuple = ()) -> DataFrame:
     """One row per group, drawn uniformly over the rows (copies count), with
-    `fields` taken together from the chosen row.
+    `fields` taken together from the chosen row. Columns of `apart` split the groups
+    further, but groups with the same rows still draw the same one.
 
     Identical rows are first counted, then an exponential race on a seeded
     hash picks each distinct row with probability proportional to its count.
     """
-    distinct = rows.groupBy(*group, *fields).agg(F.count(F.lit(1)).alias("_w"))
+    distinct = rows.groupBy(*group, *apart, *fields).agg(F.count(F.lit(1)).alias("_w"))
     key = weighted_race_key(seeded_key(seed, *group, *fields), F.col("_w"))
-    chosen = distinct.groupBy(*group).agg(
+    chosen = distinct.groupBy(*group, *apart).agg(
         F.min_by(F.struct(*fields), F.struct(key, *[F.col(f) for f in fields])).alias("_c"))
-    return chosen.select(*group, *[F.col(f"_c.{f}").alias(f) for f in fields])
+    return chosen.select(*group, *apart, *[F.col(f"_c.{f}").alias(f) for f in fields])
 
 
 def random_item(garments: DataFrame, category: str, occasion: str | None, seed: int,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import assistant, closet, dresscode, grading, logs, outfits, profiles, sqlfunctions, streams, styling, wardrobe
+from . import assistant, closet, dresscode, grading, logs, outfits, profiles, sqlfunctions, streams, styling, toolcalls, wardrobe
 
 JOBS = {
     f.__name__: f for f in (
@@ -29,6 +29,6 @@ JOBS = {
         profiles.wardrobe_quality_report, profiles.garment_duplicates, profiles.slot_inventory,
         profiles.description_collisions, profiles.wardrobe_size_quantiles, profiles.approx_distinct_descriptions,
         streams.answer_requests_stream, streams.reply_chunks_stream, sqlfunctions.sql_outfit_functions,
-        sqlfunctions.requested_outfits,
+        sqlfunctions.requested_outfits, toolcalls.run_tool_calls,
     )
 }
