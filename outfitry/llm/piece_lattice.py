@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 
 SPACE = "▁"  # begins every word in the vocabulary
 LONGEST = 16  # longer pieces are not used
+LONG_WORD = 2_000  # longer words are taken one by one
+STRETCH = 50_000  # characters of a long word whose pieces are held together
 
 
 class PieceLattice:
@@ -71,18 +75,60 @@ class PieceLattice:
     def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places in `words` and character codes, for words of one length at a time."""
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        for n in np.unique(lengths).tolist():
+        for n in np.unique(lengths[lengths <= LONG_WORD]).tolist():
             places = np.flatnonzero(lengths == n)
             for some in np.array_split(places, max(1, len(places) * n // 200_000)):
                 text = "".join([SPACE + words[i] for i in some.tolist()])
                 codes = np.frombuffer(text.encode("utf-32-le", errors="surrogatepass"), dtype=np.uint32)
                 yield some, codes.reshape(-1, n + 1).astype(np.uint64)
 
+    @staticmethod
+    def _long_words(words: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+        for i, word in enumerate(words):
+            if len(word) > LONG_WORD:
+                yield i, np.frombuffer((SPACE + word).encode("utf-32-le", errors="surrogatepass"), dtype=np.uint32).astype(np.uint64)
+
+    def _stretch(self, codes: np.ndarray, first: int) -> tuple[list, list, list, list]:
+        """Start, end, number and log probability of the pieces that start in a stretch of a long word, by start."""
+        edges = self._edges(codes[None, first:first + STRETCH + LONGEST - 1])
+        known = [np.flatnonzero(weight[0, :STRETCH] > -np.inf) for _, weight in edges]
+        start = np.concatenate(known) + first
+        end = start + np.repeat(np.arange(1, len(edges) + 1), [len(at) for at in known])
+        piece, weight = (np.concatenate([e[k][0, at] for e, at in zip(edges, known)]) for k in (0, 1))
+        order = np.argsort(start, kind="stable")
+        return tuple(x[order].tolist() for x in (start, end, piece, weight))
+
+    def _forward_long(self, codes: np.ndarray) -> array:
+        """`_forward` for one long word, which holds the pieces of one stretch at a time."""
+        alpha = array("d", [-math.inf]) * (len(codes) + 1)
+        alpha[0] = 0.0
+        for first in range(0, len(codes), STRETCH):
+            for start, end, _, weight in zip(*self._stretch(codes, first)):
+                alpha[end] = _log_add(alpha[end], alpha[start] + weight)
+        return alpha
+
+    def _count_long(self, codes: np.ndarray, times: float, counts: np.ndarray) -> None:
+        """Adds what `expected_counts` gives for one long word."""
+        alpha = self._forward_long(codes)
+        beta = array("d", [-math.inf]) * (len(codes) + 1)
+        beta[-1] = math.log(times) - alpha[-1]
+        for first in reversed(range(0, len(codes), STRETCH)):
+            for start, end, piece, weight in zip(*(x[::-1] for x in self._stretch(codes, first))):
+                onward = weight + beta[end]
+                beta[start] = _log_add(beta[start], onward)
+                used = math.exp(alpha[start] + onward)
+                if piece >= 0:
+                    counts[piece] += used
+                else:
+                    np.add.at(counts, self._spelled(int(codes[start])), used)
+
     def log_probabilities(self, words: list[str]) -> np.ndarray:
         """Natural logarithm of each word's probability."""
         result = np.zeros(len(words))
         for places, codes in self._by_length(words):
             result[places] = self._forward(self._edges(codes), codes.shape[1], len(codes))[-1]
+        for place, codes in self._long_words(words):
+            result[place] = self._forward_long(codes)[-1]
         return result
 
     def expected_counts(self, words: list[str], times: np.ndarray) -> np.ndarray:
@@ -103,4 +149,12 @@ class PieceLattice:
                 if length == 1:
                     for word, place in zip(*np.nonzero(~known)):
                         np.add.at(counts, self._spelled(codes[word, place]), used[word, place])
+        for place, codes in self._long_words(words):
+            self._count_long(codes, float(times[place]), counts)
         return counts
+
+
+def _log_add(a: float, b: float) -> float:
+    """The logarithm of the sum of two numbers given by theirs."""
+    high, low = (a, b) if a > b else (b, a)
+    return high if low == -math.inf else high + math.log1p(math.exp(low - high))

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from outfitry.llm import piece_lattice
 from outfitry.llm.piece_lattice import SPACE, PieceLattice
 from outfitry.llm.scoring import learn_pieces, score_documents, vocabulary_pieces
 from tests.llm.tables import ODD_TEXTS, documents, prose
@@ -37,6 +38,19 @@ def test_lattice_sums_over_all_cuts():
     assert np.isclose(counts[len(PIECES) + "é".encode()[0]], want["é"])
 
 
+def test_long_words_are_cut_like_short_ones(monkeypatch):
+    pieces = vocabulary_pieces(MODEL)
+    p = 1 / (np.arange(len(pieces) + 256) + 10.0)
+    lattice = PieceLattice(pieces, np.log(p / p.sum()))
+    words = [prose(40, 1).replace(" ", ""), "short", "x" * 700, "日本語é\U0001f600" * 60]
+    times = np.array([1.0, 5, 2, 3])
+    scores, counts = lattice.log_probabilities(words), lattice.expected_counts(words, times)
+    monkeypatch.setattr(piece_lattice, "LONG_WORD", 20)
+    monkeypatch.setattr(piece_lattice, "STRETCH", 37)
+    assert np.allclose(lattice.log_probabilities(words), scores, rtol=1e-12)
+    assert np.allclose(lattice.expected_counts(words, times), counts, atol=1e-9)
+
+
 def test_scores(spark):
     texts = [*(prose(200, i) for i in range(40)), *ODD_TEXTS, prose(200, 99), prose(200, 99)[::-1].replace("a", "q")]
     rows = score_documents(documents(spark, texts), F.col("doc_id") < 40, MODEL).orderBy("doc_id").collect()
