@@ -122,9 +122,10 @@ class ByteEncoder(dict):
         rank_of, push, pop, n = self.ranks.get, self.queue.push, self.queue.pop, len(part)
         # A symbol is named by where it starts: where it ends, which one is before it,
         # and the rank of joining it to the next one.
-        end, before, waits = list(range(1, n + 1)), list(range(-1, n - 1)), [None] * n
-        for i in range(n - 1):
-            rank = waits[i] = rank_of(part[i:i + 2])
+        end, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        waits = [rank_of(part[i:i + 2]) for i in range(n)]
+        waits[-1] = None
+        for i, rank in enumerate(waits):
             if rank is not None:
                 push(rank, i)
         while (entry := pop()) is not None:
@@ -190,11 +191,12 @@ def with_token_ids(docs: DataFrame, ranks_path: str, text_col: str = "text",
     empty, and an input column named `ids_col` is replaced. The driver reads
     the rank file once and sends it to the executors.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((read_ranks(ranks_path), split_patterns()))
+    # Tasks that follow each other in one Python process share the encoder and what it remembers.
+    sent = docs.sparkSession.sparkContext.broadcast(ByteEncoder(read_ranks(ranks_path), split_patterns()))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = ByteEncoder(*sent.value)
+        encoder = sent.value
         for texts in batches:
             ids, ends = array("i"), array("i", [0])
             for text in texts:
