@@ -15,6 +15,7 @@ the single bottom '' (the dress rule), so every emitted row is unique.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,6 +87,24 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hand_on(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The same rows in the same partitions, taken one by one by what follows.
+
+    Spark keeps everything that a chain of explodes makes of one row in memory until that row is done,
+    millions of outfits for a large wardrobe. This step parts such a chain.
+    """
+    return rows.coalesce(partitions or shuffle_partitions(rows))
+
+
+def explode_each(rows: DataFrame, slots: tuple[str, ...], explode: Callable[[str], Column], partitions: int | None = None) -> DataFrame:
+    """One row per combination of the entries of `slots`; only the last two slots' combinations are in memory at once."""
+    for i, s in enumerate(slots):
+        if 0 < i < len(slots) - 1:
+            rows = hand_on(rows, partitions)
+        rows = rows.select(*(c for c in rows.columns if c != s), explode(s).alias(s))
+    return rows
+
+
 def expand_slots(sets: DataFrame, slots: tuple[str, ...], by: list[str], dress_rule: bool,
                  fan_out: bool = True, partitions: int | None = None) -> DataFrame:
     """Turn per-owner slot arrays into one row per combination.
@@ -111,10 +130,7 @@ def expand_slots(sets: DataFrame, slots: tuple[str, ...], by: list[str], dress_r
     if fan_out:
         keys = [F.col(c) for c in by] + [F.col(first)]
         df = df.repartition(partitions or shuffle_partitions(df), *keys)
-    for s in rest:
-        others = [c for c in df.columns if c != s]
-        df = df.select(*others, F.explode_outer(s).alias(s))
-    return df.select(*by, *slots)
+    return explode_each(df, rest, F.explode_outer, partitions).select(*by, *slots)
 
 
 def outfits(items: DataFrame, gender: str | None = None, occasion: str | None = None,
