@@ -24,8 +24,8 @@ def first_sent(requests: DataFrame) -> DataFrame:
     return best.select("request_id", "r.ts", "r.user_id", "r.request", "r.channel")
 
 
-def route(requests: DataFrame) -> DataFrame:
-    """Gender, occasion, setting, dress wish and outfit preset of each text.
+def route(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Gender, occasion, setting, dress wish and outfit preset of each text; columns of `keep` follow.
 
     Words are maximal runs of ASCII letters of the lower-cased text, so
     'women' never matches 'men', 'update' never 'date', 'address' never
@@ -42,7 +42,7 @@ def route(requests: DataFrame) -> DataFrame:
         F.concat(F.lower(gender), F.lit("_"), F.coalesce(F.lower(occasion), F.lit("all")), F.lit("_outfits")))
     return requests.select("request_id", "ts", "user_id", "request", gender.alias("gender"),
                            occasion.alias("occasion"), context.alias("context"),
-                           has_word(text, ["dress", "dresses"]).alias("dress_only"), tool.alias("tool"))
+                           has_word(text, ["dress", "dresses"]).alias("dress_only"), tool.alias("tool"), *keep)
 
 
 def route_requests(requests: DataFrame) -> DataFrame:
@@ -143,13 +143,14 @@ def filled_slots(lists: DataFrame) -> DataFrame:
     return lists.select(*PROFILE, F.explode(F.filter(filled, lambda f: f["any"])).alias("f")).select(*PROFILE, "f.slot", "f.p_dress")
 
 
-def answer(routed: DataFrame, items: DataFrame, seed: int, cand: DataFrame | None = None) -> DataFrame:
+def answer(routed: DataFrame, items: DataFrame, seed: int, cand: DataFrame | None = None,
+           keep: tuple[str, ...] = ()) -> DataFrame:
     """One outfit per routed request from the requester's own items.
 
     Each slot takes candidate number hash(seed, request, slot) mod n of the owner's
     list for the route, so a request meets one row and none of the other items. `cand`, the
     candidate lists of `items`, may be passed in when several calls share one
-    wardrobe. Returns the answer columns plus the route.
+    wardrobe. Returns the answer columns plus the route and the columns of `keep`.
     """
     # Requests without a user each get a key of their own, so they do not meet in one task.
     owner = F.coalesce("user_id", F.concat(F.lit("\0"), F.col("request_id")))
@@ -178,7 +179,7 @@ def answer(routed: DataFrame, items: DataFrame, seed: int, cand: DataFrame | Non
         answered = answered | cols[f"{s}_id"].isNotNull()
     return out.select("request_id", "user_id", F.col("a_gender").alias("gender"), answered.alias("answered"),
                       *[cols[c].alias(c) for c in ANSWER_COLUMNS[4:]],
-                      "ts", "occasion", "context", "tool")
+                      "ts", "occasion", "context", "tool", *keep)
 
 
 def answer_picks(answers: DataFrame) -> DataFrame:

@@ -32,9 +32,8 @@ SINK_SCHEMA = T.StructType(
 def _answer_batch(best: DataFrame, batch_id: int, items: DataFrame, cand: DataFrame, seed: int,
                   sink: str) -> None:
     first = best.select("request_id", "r.ts", "r.request", "r.user_id", "r.channel")
-    answered = Q.answer(Q.route(first), items, seed, cand)
-    key = first.select("request_id", F.col("request").alias("_request"), F.col("channel").alias("_channel"))
-    out = answered.join(key, "request_id").withColumnRenamed("ts", "_ts")
+    answered = Q.answer(Q.route(first, keep=("channel",)), items, seed, cand, keep=("request", "channel"))
+    out = answered.withColumnsRenamed({"ts": "_ts", "request": "_request", "channel": "_channel"})
     write_batch(out.select(*[f.name for f in SINK_SCHEMA.fields]), sink, batch_id)
 
 
@@ -61,6 +60,8 @@ def answers_view(spark: SparkSession, sink: str) -> DataFrame:
     df = read_sink(spark, sink, SINK_SCHEMA)
     if df is None:
         return spark.createDataFrame([], T.StructType(SINK_SCHEMA.fields[:len(Q.ANSWER_COLUMNS)]))
+    if df.select("batch_id").distinct().limit(2).count() < 2:  # a batch answers each request once
+        return df.select(*Q.ANSWER_COLUMNS)
     w = Window.partitionBy("request_id").orderBy(*[F.col(c).asc_nulls_first() for c in
                                                    ("_ts", "_request", "user_id", "_channel")])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*Q.ANSWER_COLUMNS)

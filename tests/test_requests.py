@@ -13,6 +13,7 @@ from outfitry.sources.tables import STYLE_REQUESTS_SCHEMA
 from outfitry.streaming import answers as stream
 
 from .helpers import rows_of
+from .test_plans import plan_of
 
 
 def requests_df(spark, texts):
@@ -142,3 +143,11 @@ def test_dress_wish_and_seeds(spark, small_dir):
     a = rows_of(styling.answers_with_route(spark, small_dir, seed=1))
     b = rows_of(styling.answers_with_route(spark, small_dir, seed=2))
     assert a != b
+
+
+def test_answers_of_one_batch_are_read_without_a_shuffle(spark, small_dir, scratch_dir):
+    sink = f"{scratch_dir}/answers"
+    stream.run_answer_stream(spark, f"{small_dir}/style_requests.parquet", prepared_items(spark, small_dir), 42, sink, f"{scratch_dir}/ckpt")
+    view = stream.answers_view(spark, sink)
+    assert "Exchange" not in plan_of(view)
+    assert rows_of(view) == rows_of(styling.answer_requests(spark, small_dir))
