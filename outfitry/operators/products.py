@@ -173,9 +173,7 @@ def keyed_outfits(items: DataFrame, by: list[str] | None = ("user_id",), sep: st
         for s in FOUR_SLOTS])
     df = sets.select(*by, F.explode("top").alias("top"), *FOUR_SLOTS[1:])
     df = df.repartition(shuffle_partitions(df), *[F.col(c) for c in by], F.col("top"))
-    for s in FOUR_SLOTS[1:]:
-        others = [c for c in df.columns if c != s]
-        df = df.select(*others, F.explode(s).alias(s))
+    df = explode_each(df, FOUR_SLOTS[1:], F.explode)
     return df.select(*by, F.col("top.d").alias("top"), F.col("bottom.d").alias("bottom"),
                      F.col("footwear.d").alias("footwear"), F.col("accessory.d").alias("accessories"),
                      combination_id(F.col("top.i"), F.col("bottom.i"), F.col("footwear.i"),

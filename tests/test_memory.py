@@ -27,3 +27,7 @@ def items(spark):
 def test_outfits_are_handed_on_in_small_parts(items):
     assert longest_chain(products.preset_outfits(items, "women_all_outfits")) <= 2
     assert longest_chain(products.raw_slot_product(items)) <= 2
+
+
+def test_keyed_outfits_are_handed_on_in_small_parts(items):
+    assert longest_chain(products.keyed_outfits(items)) <= 2
