@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import seeded_key
 from ..functions.text import is_dress
-from .products import PRESET_BY_NAME, keep_items, shuffle_partitions, slot_sets
+from .products import PRESET_BY_NAME, hand_on, keep_items, shuffle_partitions, slot_sets
 
 ROUNDS = 32
 
@@ -67,6 +67,8 @@ def shuffled_outfits(items: DataFrame, preset: str, seed: int, by: list[str] = [
     for s in slots[1:]:
         # Within a head the ranks of the slots before this one move apart by its number of items.
         side = F.lit(1) if s == "bottom" else F.size(s)
+        if s in slots[2:-1]:
+            rows = hand_on(rows)
         others = [c for c in rows.columns if c not in (s, "rank")]
         rows = (rows.select(*others, (F.col("rank") * side).alias("rank"), F.posexplode(s).alias("_i", s))
                 .withColumn("rank", F.col("rank") + F.col("_i")).drop("_i"))

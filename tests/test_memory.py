@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from outfitry.operators import products
+from outfitry.operators import outfit_ranks, products
 from outfitry.operators.prepare import prepare_wardrobe
 
 from .test_outfit_cases import item, raw
@@ -31,3 +31,7 @@ def test_outfits_are_handed_on_in_small_parts(items):
 
 def test_keyed_outfits_are_handed_on_in_small_parts(items):
     assert longest_chain(products.keyed_outfits(items)) <= 2
+
+
+def test_shuffled_outfits_are_handed_on_in_small_parts(items):
+    assert longest_chain(outfit_ranks.shuffled_outfits(items, "women_formal_outfits", 42)) <= 2
