@@ -58,8 +58,13 @@ def _preset_body(p: Preset, table: str, partitions: int) -> str:
     tops = (f"SELECT /*+ REPARTITION({partitions}, user_id, top) */ user_id, top, {carried} FROM (SELECT user_id, {sets} FROM {table} "
             f"WHERE {' AND '.join(where)} GROUP BY user_id) LATERAL VIEW OUTER explode(s_top) AS top "
             f"WHERE {' OR '.join(f'size(s_{s}) > 0' for s in p.slots)}")
-    views = " ".join(f"LATERAL VIEW OUTER explode(s_{s}) AS {s}" for s in rest)
-    return f"SELECT user_id, {', '.join(p.slots)} FROM ({tops}) {views}"
+    # Each COALESCE parts the chain of explodes (see `hand_on`), so few outfits are in memory at once.
+    rows = tops
+    for i, s in enumerate(rest[:-2], 1):
+        columns = ", ".join([*p.slots[:i + 1], *(f"s_{later}" for later in rest[i:])])
+        rows = f"SELECT /*+ COALESCE({partitions}) */ user_id, {columns} FROM ({rows}) LATERAL VIEW OUTER explode(s_{s}) AS {s}"
+    views = " ".join(f"LATERAL VIEW OUTER explode(s_{s}) AS {s}" for s in rest[-2:])
+    return f"SELECT user_id, {', '.join(p.slots)} FROM ({rows}) {views}"
 
 
 def _style_body(table: str, seed: int) -> str:

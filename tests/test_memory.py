@@ -8,6 +8,7 @@ import pytest
 
 from outfitry.operators import outfit_ranks, products
 from outfitry.operators.prepare import prepare_wardrobe
+from outfitry.plans import sqlfunctions
 
 from .test_outfit_cases import item, raw
 from .test_plans import plan_of
@@ -35,3 +36,9 @@ def test_keyed_outfits_are_handed_on_in_small_parts(items):
 
 def test_shuffled_outfits_are_handed_on_in_small_parts(items):
     assert longest_chain(outfit_ranks.shuffled_outfits(items, "women_formal_outfits", 42)) <= 2
+
+
+def test_sql_functions_hand_outfits_on_in_small_parts(spark, small_dir):
+    sqlfunctions.publish_outfit_functions(spark, small_dir)
+    with sqlfunctions.using(spark, "wardrobe"):
+        assert longest_chain(spark.sql("SELECT * FROM women_all_outfits()")) <= 2
