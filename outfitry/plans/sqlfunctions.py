@@ -97,7 +97,8 @@ def store_outfit_functions(spark: SparkSession, namespace: str, items: str, clos
 
     Both are tables that SQL can name from any session, not temporary views.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Tops of large wardrobes make far more outfits than others; several tasks for each core even that out.
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     functions = [(p.name, "", "".join(f", {s} STRING" for s in p.slots), FUNCTION_COMMENTS[p.name],
                   _preset_body(p, items, partitions)) for p in PRESETS]
     functions.append(("get_style", "p_occasion STRING",

@@ -12,7 +12,7 @@ from ..operators.conversations import is_json_object
 from ..operators.products import FIVE_SLOTS, PRESETS
 from ..operators.sampling import SUGGESTION_COLUMNS, random_pick
 from ..session import materialize
-from ..sources.catalog import publish_table
+from ..sources.catalog import publish_parts
 from ..sources.tables import read_table
 from .outfits import OUTFIT_COUNTS_BY_OWNER_SQL
 from .sqlfunctions import call_for_owners, publish_outfit_functions
@@ -60,16 +60,16 @@ def run_tool_calls(spark: SparkSession, data_dir: str, seed: int = SEED, namespa
     calls = materialize(check_calls(read_table(spark, data_dir, "model_decisions"), route_requests(spark, data_dir)))
     asked = materialize(calls.where("status = 'ok'").select("user_id", "tool", "p_occasion").distinct())
     of_tool = lambda name: asked.where(F.col("tool") == name)
-    outfits = reduce(DataFrame.unionByName, (
-        call_for_owners(spark, namespace, p, of_tool(p.name).select("user_id")) for p in PRESETS))
-    styles = suggest_styles(read_table(spark, data_dir, "garments"), of_tool(STYLE).drop("tool"), seed)
-    none = F.lit(None).cast("string")
-    results = publish_table(
-        outfits.select("user_id", "tool", none.alias("p_occasion"), *FIVE_SLOTS, *(none.alias(c) for c in SUGGESTION_COLUMNS))
-        .unionByName(styles.select("user_id", F.lit(STYLE).alias("tool"), "p_occasion", *(none.alias(s) for s in FIVE_SLOTS),
-                                   *SUGGESTION_COLUMNS)), namespace, RESULTS)
-
-    counts = results.groupBy("user_id", "tool", "p_occasion").count().toDF("c_user", "c_tool", "c_occasion", "n")
+    returned = {p.name: call_for_owners(spark, namespace, p, of_tool(p.name).select("user_id")).select("user_id", *p.slots)
+                for p in PRESETS}
+    returned[STYLE] = suggest_styles(read_table(spark, data_dir, "garments"), of_tool(STYLE).drop("tool"), seed)
+    results = publish_parts(returned, namespace, RESULTS, "tool", ["user_id", "tool", "p_occasion", *FIVE_SLOTS, *SUGGESTION_COLUMNS])
+
+    # Counted function by function, which reads no column but the owner's (and the occasion's).
+    counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (
+        rows.groupBy(*(c for c in ("user_id", "p_occasion") if c in rows.columns)).agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("tool", F.lit(name)) for name, rows in results.items()))
+    counts = counts.select(F.col("user_id").alias("c_user"), F.col("tool").alias("c_tool"), F.col("p_occasion").alias("c_occasion"), "n")
     same = ((F.col("status") == "ok") & (F.col("user_id") == F.col("c_user")) & (F.col("tool") == F.col("c_tool"))
             & F.col("p_occasion").eqNullSafe(F.col("c_occasion")))
     n_rows = F.when(F.col("status") == "ok", F.coalesce("n", F.lit(0))).cast("decimal(38,0)")

@@ -48,19 +48,44 @@ def publish_table(df: DataFrame, namespace: str, name: str, partition_by: list[s
         writer = writer.partitionBy(*partition_by)
     written, table = f"`{namespace}`.`{version}`", f"`{namespace}`.`{name}`"
     writer.saveAsTable(written)
-    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {written}")
+    return _show(spark, table, f"SELECT * FROM {written}", [(written, path)])
 
+
+def publish_parts(parts: dict[str, DataFrame], namespace: str, name: str, label: str, columns: list[str]) -> dict[str, DataFrame]:
+    """Publish several tables as one, `namespace.name`, and return the stored parts.
+
+    Each part is stored with its own columns only, which makes long narrow parts much faster to write and read.
+    The published table has `columns`: `label` holds the part's name, and what a part lacks is null.
+    """
+    spark = next(iter(parts.values())).sparkSession
+    ensure_namespace(spark, namespace)
+    version = f"{name}_{uuid.uuid4().hex}"
+    types = {c: kind for df in parts.values() for c, kind in df.dtypes}
+    stored, selects = [], []
+    for part, df in parts.items():
+        written = f"`{namespace}`.`{version}_{part}`"
+        path = f"{shared_dir(spark)}/warehouse/{namespace}.db/{name}/{version}_{part}"
+        df.write.format("parquet").option("path", path).saveAsTable(written)
+        stored.append((written, path))
+        values = (f"'{part}'" if c == label else f"`{c}`" if c in df.columns else f"CAST(NULL AS {types[c]})" for c in columns)
+        selects.append(f"SELECT {', '.join(f'{v} AS `{c}`' for v, c in zip(values, columns))} FROM {written}")
+    _show(spark, f"`{namespace}`.`{name}`", " UNION ALL ".join(selects), stored)
+    return {part: spark.table(written) for part, (written, _) in zip(parts, stored)}
+
+
+def _show(spark: SparkSession, table: str, query: str, stored: list[tuple[str, str]]) -> DataFrame:
+    """Move the published name to a new version, which `query` reads from the tables `stored`."""
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS {query}")
     own = (spark.sparkContext.applicationId, table)
-    if own in _current:
-        old, old_path = _current[own]
+    for old, old_path in _current.get(own, []):
         spark.sql(f"DROP TABLE IF EXISTS {old}")  # its files stay until they are released
         delete_on_release(spark, old_path)
-    _current[own] = written, path
+    _current[own] = stored
     return spark.table(table)
 
 
-# The newest version of each table that this process published, and its folder.
-_current: dict[tuple[str, str], tuple[str, str]] = {}
+# The stored tables of the newest version of each table that this process published, and their folders.
+_current: dict[tuple[str, str], list[tuple[str, str]]] = {}
 
 
 def read_published(spark: SparkSession, namespace: str, name: str) -> DataFrame:

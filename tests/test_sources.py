@@ -8,7 +8,7 @@ import pytest
 
 from outfitry.operators.prepare import prepare_wardrobe
 from outfitry.plans import closet, wardrobe
-from outfitry.sources.catalog import publish_table, read_published
+from outfitry.sources.catalog import publish_parts, publish_table, read_published
 from outfitry.sources.tables import read_policies_csv, read_wardrobe_csv
 
 HEADER = ("user_id,clothing_id,brand_name,age,gender,occassion,weather,category,subcategory,color,subcolor,"
@@ -85,3 +85,13 @@ def test_publish_partitioned_and_read_back(spark, small_dir):
     assert back.count() == items.count()
     plan = back.where("category = 'Top'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(category" in plan
+
+
+def test_parts_are_published_as_one_table_and_stored_apart(spark):
+    for n in (3, 2):  # the second time replaces the first
+        parts = publish_parts({"few": spark.range(n), "named": spark.createDataFrame([("a", 7)], "name string, id long")},
+                              "scratch_ns", "in_parts", "part", ["id", "part", "name"])
+        assert [parts[p].columns for p in ("few", "named")] == [["id"], ["name", "id"]]
+        table = read_published(spark, "scratch_ns", "in_parts")
+        assert table.dtypes == [("id", "bigint"), ("part", "string"), ("name", "string")]
+        assert sorted(map(tuple, table.collect())) == [*((i, "few", None) for i in range(n)), (7, "named", "a")]

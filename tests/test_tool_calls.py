@@ -24,6 +24,15 @@ def test_calls_and_results(spark, small_dir):
         assert got and not got - want
 
 
+def test_outfits_are_stored_with_their_own_columns_only(spark, small_dir):
+    toolcalls.run_tool_calls(spark, small_dir)
+    results = spark.table("wardrobe.tool_results")
+    assert results.columns == ["user_id", "tool", "p_occasion", "top", "bottom", "footwear", "accessory", "bag",
+                               "occassion", "category", "brand_name", "product_display_name"]
+    files = results.where("tool = 'men_casual_outfits'").inputFiles()
+    assert spark.read.parquet(*files).columns == ["user_id", "top", "bottom", "footwear", "accessory"]
+
+
 def test_arguments_of_the_style_function(spark):
     # Made-up arguments, most of them wrong.
     arguments = ['{"p_occasion": "Formal"}', '{"p_occasion": null}', '{"p_occasion": " é\\n"}', '{"p_occasion": "a", "more": 1}',
